@@ -1,0 +1,21 @@
+"""Every job with reference SQL returns exactly the rows of that SQL, on regular and odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import assert_same, duck
+from wavelens import jobs
+from wavelens.plans.reference import OVER_FACT, OVER_RAW, reference_sql
+
+NAMES = OVER_FACT + OVER_RAW
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sf001(spark, sf001, name):
+    assert_same(getattr(jobs, name)(spark, sf001), duck(sf001), reference_sql(name))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_odd(spark, odd, name):
+    assert_same(getattr(jobs, name)(spark, odd), duck(odd), reference_sql(name))

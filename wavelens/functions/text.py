@@ -114,3 +114,28 @@ def double_text(c: Column | str) -> Column:
         .when(exp >= 0, positive)
         .otherwise(negative)
     )
+
+
+_SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+
+
+def double_text_sql(expr: str) -> str:
+    """SQL text of :func:`double_text` over SQL expression ``expr``."""
+    s = f"CAST({expr} AS STRING)"
+    sign = f"regexp_extract({s}, {lit(_SCI)}, 1)"
+    digits = (
+        f"concat(regexp_extract({s}, {lit(_SCI)}, 2), "
+        f"regexp_replace(regexp_extract({s}, {lit(_SCI)}, 3), '0+$', ''))"
+    )
+    exp = f"CAST(regexp_extract({s}, {lit(_SCI)}, 4) AS INT)"
+    point = f"({exp} + 1)"
+    positive = (
+        f"CASE WHEN length({digits}) <= {point} THEN concat({sign}, rpad({digits}, {point}, '0'), '.0') "
+        f"ELSE concat({sign}, substr({digits}, 1, {point}), '.', substr({digits}, {point} + 1)) END"
+    )
+    negative = f"concat({sign}, '0.', repeat('0', -{exp} - 1), {digits})"
+    return (
+        f"CASE WHEN {expr} IS NULL THEN CAST(NULL AS STRING) "
+        f"WHEN NOT {s} RLIKE {lit(_SCI)} THEN {s} "
+        f"WHEN {exp} >= 0 THEN {positive} ELSE {negative} END"
+    )

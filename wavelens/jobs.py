@@ -16,18 +16,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavelens.plans.catalog import (
+    discover_survey_waves,
+    list_stored_archives,
+    page_query_parameters,
+    plan_wave_downloads,
+    select_archive_members,
+    wave_load_status,
+)
+from wavelens.plans.charts import (
+    chart_axis_limits,
+    chart_education_lines,
+    chart_salary_lines,
+    chart_titles_stacked,
+    usd_salary_labels,
+)
+from wavelens.plans.profile import approx_profile_distinct, metadata, profile_waves, refresh_wave_profile
+from wavelens.plans.quality import (
+    country_spelling_variants,
+    duplicate_responses,
+    fact_education_levels,
+    fact_experience_bands,
+    fact_title_flags,
+    header_name_mapping,
+    validate_raw_waves,
+)
+from wavelens.plans.registry import export_analysis_delimited, run_named_analysis
+from wavelens.sources.questions import load_question_dictionaries
 from wavelens.plans import analyses
 from wavelens.plans.fact import build_fact_responses, fact_from_raw, replace_fact_wave
 from wavelens.plans.waves import DEFAULT_WAVES
 from wavelens.sources.tables import read_source
 from wavelens.sources.waves import load_responses_2017, load_responses_2018, load_responses_2019
 
+# Jobs defined next to their plans are re-exported here, so every job has one import path.
 __all__ = [
-    "build_fact_responses",
-    "replace_fact_wave",
-    "load_responses_2017",
-    "load_responses_2018",
-    "load_responses_2019",
+    "approx_profile_distinct", "build_fact_responses", "chart_axis_limits", "chart_education_lines",
+    "chart_salary_lines", "chart_titles_stacked", "country_spelling_variants", "discover_survey_waves",
+    "duplicate_responses", "export_analysis_delimited", "fact_education_levels", "fact_experience_bands",
+    "fact_title_flags", "header_name_mapping", "list_stored_archives", "load_question_dictionaries",
+    "load_responses_2017", "load_responses_2018", "load_responses_2019", "metadata", "page_query_parameters",
+    "plan_wave_downloads", "profile_waves", "refresh_wave_profile", "replace_fact_wave", "run_named_analysis",
+    "select_archive_members", "usd_salary_labels", "validate_raw_waves", "wave_load_status",
 ]
 
 
@@ -77,3 +107,4 @@ def fact_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
         )
         raw_counts = c if raw_counts is None else raw_counts.unionByName(c)
     return analyses.fact_reconciliation(fact_from_raw(spark, raw_dir), raw_counts)
+

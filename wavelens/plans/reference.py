@@ -1,0 +1,85 @@
+"""DuckDB reference SQL for the jobs whose result SQL can state.
+
+Each ``<job>.sql`` beside this module is the job's result written directly in
+DuckDB SQL over the raw tables (registered as views under their names). Queries
+over the fact table refer to a ``fact`` CTE, supplied by ``fact_responses.sql``,
+an independent SQL statement of the harmonization rules. Tests run both sides
+and compare.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+HERE = Path(__file__).parent
+
+# Reference queries that read the fact table through the ``fact`` CTE.
+OVER_FACT = (
+    "build_fact_responses",
+    "analytics_titles_per_year",
+    "analytics_salary_per_year",
+    "analytics_titles_by_education_level",
+    "employment_status_per_year",
+    "students_with_analytics_titles_per_year",
+    "years_experience_per_type_of_role",
+    "fact_title_flags",
+    "fact_reconciliation",
+    "student_share_per_year",
+    "analytics_share_by_country",
+    "analytics_share_by_company_size",
+    "experience_distribution_by_cohort",
+    "cohort_comparison_report",
+    "salary_median_by_country",
+    "salary_median_by_experience_band",
+    "salary_median_by_education_level",
+    "salary_quartiles_by_cohort",
+    "language_usage_per_year",
+    "database_usage_per_year",
+    "title_popularity_per_year",
+    "editor_usage_by_cohort",
+    "language_wanted_vs_used",
+    "title_cooccurrence",
+    "top_languages_per_country",
+    "language_share_change",
+    "multiselect_token_hygiene",
+)
+
+# Reference queries over the raw tables only.
+OVER_RAW = (
+    "load_responses_2017",
+    "load_responses_2018",
+    "load_responses_2019",
+    "load_question_dictionaries",
+    "fact_experience_bands",
+    "fact_education_levels",
+    "validate_raw_waves",
+    "duplicate_responses",
+    "list_stored_archives",
+    "select_archive_members",
+)
+
+
+def _read(name: str) -> str:
+    return (HERE / f"{name}.sql").read_text()
+
+
+def with_fact(body: str) -> str:
+    """Prefixes a query with the ``fact`` CTE."""
+    fact = _read("fact_responses")
+    body = body.strip()
+    if body[:5].upper() == "WITH " or body[:5].upper() == "WITH\n":
+        return f"WITH fact AS (\n{fact}\n),\n{body[5:]}"
+    return f"WITH fact AS (\n{fact}\n)\n{body}"
+
+
+def reference_sql(name: str) -> str:
+    """The DuckDB reference SQL of job ``name``."""
+    if name in OVER_FACT:
+        return with_fact(_read(name))
+    if name in OVER_RAW:
+        return _read(name)
+    raise KeyError(name)
+
+
+def reference_queries() -> dict[str, str]:
+    return {name: reference_sql(name) for name in OVER_FACT + OVER_RAW}
