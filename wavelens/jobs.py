@@ -31,6 +31,7 @@ from wavelens.plans.charts import (
     chart_titles_stacked,
     usd_salary_labels,
 )
+from wavelens.plans.models import analytics_title_classifier, salary_estimate_model
 from wavelens.plans.profile import approx_profile_distinct, metadata, profile_waves, refresh_wave_profile
 from wavelens.plans.quality import (
     country_spelling_variants,
@@ -43,6 +44,7 @@ from wavelens.plans.quality import (
 )
 from wavelens.plans.registry import export_analysis_delimited, run_named_analysis
 from wavelens.sources.questions import load_question_dictionaries
+from wavelens.streaming.tallies import hourly_submission_windows, streaming_wave_tally
 from wavelens.plans import analyses
 from wavelens.plans.fact import build_fact_responses, fact_from_raw, replace_fact_wave
 from wavelens.plans.waves import DEFAULT_WAVES
@@ -51,6 +53,7 @@ from wavelens.sources.waves import load_responses_2017, load_responses_2018, loa
 
 # Jobs defined next to their plans are re-exported here, so every job has one import path.
 __all__ = [
+    "analytics_title_classifier", "hourly_submission_windows", "salary_estimate_model", "streaming_wave_tally",
     "approx_profile_distinct", "build_fact_responses", "chart_axis_limits", "chart_education_lines",
     "chart_salary_lines", "chart_titles_stacked", "country_spelling_variants", "discover_survey_waves",
     "duplicate_responses", "export_analysis_delimited", "fact_education_levels", "fact_experience_bands",

@@ -342,3 +342,14 @@ def fact_reconciliation(fact: DataFrame, raw_counts: DataFrame) -> DataFrame:
         F.coalesce("raw_rows", F.lit(0)).alias("raw_rows"),
         *[F.coalesce(n, F.lit(0)).alias(n) for n in ("fact_rows", "analytics_any", "analytics_only", "only_without_any", "unset_titles", "null_flags")],
     )
+
+
+def respondent_raking_weights(fact: DataFrame, targets: DataFrame, max_passes: int = 100) -> DataFrame:
+    """Per fact row: a weight making each wave's weighted country and employment shares match ``targets``.
+
+    ``targets``: year, dimension ('country' or 'employment_status'), category, share.
+    """
+    from wavelens.operators.raking import raking_weights
+
+    rows = fact.select("year", "respondent", "country", "employment_status")
+    return raking_weights(rows, targets, ["year"], ["country", "employment_status"], max_passes)

@@ -160,6 +160,31 @@ def extract_members(staging: str, part_bytes: int = PART_BYTES):
     return run
 
 
+MEMBER_SCHEMA = "path string, position int, member_name string, compressed_length bigint, uncompressed_length bigint"
+
+
+def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        out = []
+        for row in batch.itertuples(index=False):
+            with zipfile.ZipFile(io.BytesIO(row.content)) as zf:
+                for i, info in enumerate(zf.infolist()):
+                    out.append((row.path, i, info.filename, info.compress_size, info.file_size))
+        yield pd.DataFrame(out, columns=["path", "position", "member_name", "compressed_length", "uncompressed_length"]).astype(
+            {"position": "int32"}
+        )
+
+
+def archive_members(archive_files: DataFrame) -> DataFrame:
+    """The member directory of each archive (path, position, member_name, sizes), one task per archive."""
+    return archive_files.select("path", "content").mapInPandas(_list_members, MEMBER_SCHEMA)
+
+
+def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``binaryFile`` scan of the archive folder (only names ending in .zip)."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+
+
 def _spec_for(year: int, waves: tuple[WaveSpec, ...]) -> WaveSpec:
     for w in waves:
         if w.year == year:
@@ -178,17 +203,28 @@ def _spec_for(year: int, waves: tuple[WaveSpec, ...]) -> WaveSpec:
 def load_archives(
     spark: SparkSession,
     archive_files: DataFrame,
-    members: DataFrame,
     namespace_dir: str,
+    members: DataFrame | None = None,
     waves: tuple[WaveSpec, ...] = DEFAULT_WAVES,
 ) -> DataFrame:
     """Loads every stored archive into ``survey_{year}_responses`` and ``survey_{year}_questions`` tables.
 
-    ``archive_files`` is a ``binaryFile`` scan (path, content) of the archive
-    folder; ``members`` lists each archive's members (path, position,
-    member_name). Returns one row per written table.
+    ``archive_files`` is a ``binaryFile`` scan (path, modificationTime,
+    content) of the archive folder; ``members`` lists each archive's members
+    and is read from the archives when not given. When a year has several
+    archives, the most recently modified one is loaded. Returns one row per
+    written table.
     """
-    accepted = stored_archives(archive_files.select("path"))
+    if members is None:
+        members = archive_members(archive_files)
+    newest = Window.partitionBy("year").orderBy(F.col("modificationTime").desc(), F.col("path").desc())
+    accepted = (
+        stored_archives(archive_files.select("path", "modificationTime"))
+        .join(archive_files.select("path", "modificationTime"), "path")
+        .withColumn("_r", F.row_number().over(newest))
+        .where("_r = 1")
+        .select("path", "survey_id", "year")
+    )
     chosen = select_members(accepted, members).where("chosen")
     plan = chosen.groupBy("path", "year").agg(
         F.collect_list("member_name").alias("member_names"), F.collect_list("kind").alias("kinds")
