@@ -8,6 +8,7 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -73,6 +74,13 @@ def table_path(spark: SparkSession, source_dir: str, table: str) -> str:
     return f"{warehouse_root(spark)}/{namespace_for(source_dir)}/{table}"
 
 
-def stream_checkpoint(spark: SparkSession, source_dir: str, name: str) -> str:
-    """Checkpoint folder of the streaming job ``name`` over ``source_dir``."""
-    return f"{checkpoint_root(spark)}/{namespace_for(source_dir)}/{name}"
+def stream_checkpoint(spark: SparkSession, source_dir: str, name: str, sink: str | None = None) -> str:
+    """Checkpoint folder of the streaming job ``name`` over ``source_dir``.
+
+    A checkpoint records what was already written to one sink, so it is keyed by
+    the sink's location: a job writing somewhere new starts from the beginning,
+    and a restarted job writing to the same place resumes.
+    """
+    sink = sink or table_path(spark, source_dir, name)
+    digest = hashlib.sha1(sink.encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/streams/{namespace_for(source_dir)}/{name}-{digest}"

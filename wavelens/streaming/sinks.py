@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def changelog_writer(path: str):
@@ -27,7 +28,9 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str
     """The latest row of every key in a changelog folder (``schema`` gives the columns when it is empty)."""
     try:
         log = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e) and "Unable to infer schema" not in str(e):
+            raise
         return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in keys and c != "epoch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))

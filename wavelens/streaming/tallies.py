@@ -85,7 +85,7 @@ def streaming_wave_tally(spark: SparkSession, raw_dir: str, waves: tuple[WaveSpe
         F.count(F.lit(1)).alias("responses"), F.count_if("analytics").alias("analytics")
     )
     log = table_path(spark, raw_dir, "streaming_wave_tally")
-    _run(counts, stream_checkpoint(spark, raw_dir, "streaming_wave_tally"), log)
+    _run(counts, stream_checkpoint(spark, raw_dir, "streaming_wave_tally", log), log)
     return latest_rows(spark, log, ["year", "country"], TALLY_SCHEMA)
 
 
@@ -95,5 +95,5 @@ def hourly_submission_windows(spark: SparkSession, raw_dir: str, waves: tuple[Wa
     counts = rows.groupBy("year", F.window("submitted", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("responses"))
     flat = counts.select("year", F.col("w.start").alias("window_start"), "responses")
     log = table_path(spark, raw_dir, "hourly_submission_windows")
-    _run(flat, stream_checkpoint(spark, raw_dir, "hourly_submission_windows"), log)
+    _run(flat, stream_checkpoint(spark, raw_dir, "hourly_submission_windows", log), log)
     return latest_rows(spark, log, ["year", "window_start"], WINDOW_SCHEMA)
