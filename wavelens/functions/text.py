@@ -54,8 +54,13 @@ def _is_spark_blank(header: str, position: int) -> bool:
 
 
 def null_missing_sql(expr: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> str:
-    """SQL text of :func:`null_missing` over SQL expression ``expr``."""
-    return f"CASE WHEN {expr} IN ({lits(tokens)}) THEN CAST(NULL AS STRING) ELSE {expr} END"
+    """SQL text of :func:`null_missing` over SQL expression ``expr``.
+
+    The token test is made non-nullable so Catalyst can split predicates on the
+    result (``country = 'X'``) into a conjunct on the raw column that reaches the
+    Parquet scan.
+    """
+    return f"IF(coalesce({expr} IN ({lits(tokens)}), false), CAST(NULL AS STRING), {expr})"
 
 
 def null_missing(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:

@@ -75,7 +75,6 @@ def _over_fact(analysis):
 
 
 analytics_titles_per_year = _over_fact(analyses.analytics_titles_per_year)
-analytics_salary_per_year = _over_fact(analyses.analytics_salary_per_year)
 analytics_titles_by_education_level = _over_fact(analyses.analytics_titles_by_education_level)
 employment_status_per_year = _over_fact(analyses.employment_status_per_year)
 students_with_analytics_titles_per_year = _over_fact(analyses.students_with_analytics_titles_per_year)
@@ -101,6 +100,14 @@ language_share_change = _over_fact(analyses.language_share_change)
 multiselect_token_hygiene = _over_fact(analyses.multiselect_token_hygiene)
 
 
+def analytics_salary_per_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per year: discrete median salary of United States respondents with and without analytics titles.
+
+    The country test is applied at the raw scan, so only United States rows are read past Parquet.
+    """
+    return analyses.analytics_salary_per_year(fact_from_raw(spark, raw_dir, equals={"country": analyses.US}))
+
+
 def fact_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Reconciles the fact rows with the raw waves per year and counts flag-law breaks."""
     raw_counts = None

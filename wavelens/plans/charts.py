@@ -47,7 +47,7 @@ def chart_titles_stacked(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def chart_salary_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Line-chart data of median US salaries per wave and cohort, with compact dollar labels."""
-    return salary_lines(fact_from_raw(spark, raw_dir))
+    return salary_lines(fact_from_raw(spark, raw_dir, equals={"country": analyses.US}))
 
 
 def chart_education_lines(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wavelens.functions.multiselect import split_multiselect_sql
 from wavelens.functions.recode import (
@@ -72,9 +75,30 @@ def fact_responses(loaded: dict[int, DataFrame], waves: tuple[WaveSpec, ...] = D
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def fact_from_raw(spark: SparkSession, raw_dir: str, waves: tuple[WaveSpec, ...] = DEFAULT_WAVES) -> DataFrame:
-    """The fact rows planned straight from the raw waves, scanning only the columns used downstream."""
-    return fact_responses(loaded_waves(spark, raw_dir, waves), waves)
+# Fact columns copied from one raw text column, on which an equality can be pushed to the raw scan.
+PASS_THROUGH = ("country", "company_size", "employment_status")
+
+
+def fact_from_raw(
+    spark: SparkSession,
+    raw_dir: str,
+    waves: tuple[WaveSpec, ...] = DEFAULT_WAVES,
+    equals: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The fact rows planned straight from the raw waves, scanning only the columns used downstream.
+
+    ``equals`` keeps rows whose pass-through text column (country, company
+    size, employment status) equals a value; the test runs on the raw column so
+    Parquet skips what it can.
+    """
+    equals = dict(equals or {})
+    bad = [c for c in equals if c not in PASS_THROUGH]
+    if bad:
+        raise ValueError(f"equality pushdown only on {PASS_THROUGH}, not {bad}")
+    fact = fact_responses(loaded_waves(spark, raw_dir, waves, equals), waves)
+    for c, v in equals.items():
+        fact = fact.where(F.col(c) == v)
+    return fact
 
 
 def stored_fact(spark: SparkSession, raw_dir: str) -> DataFrame:

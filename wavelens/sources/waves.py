@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wavelens.functions.sqltext import ident
-from wavelens.functions.text import null_missing_sql, parse_decimal_sql, stored_column_name
+from wavelens.functions.text import MISSING_TOKENS, null_missing_sql, parse_decimal_sql, stored_column_name
 from wavelens.plans.waves import DEFAULT_WAVES, WaveSpec, wave_by_year
 from wavelens.sources.tables import read_source, write_table
 from wavelens.session import table_path
@@ -48,13 +51,43 @@ def raw_wave(spark: SparkSession, raw_dir: str, spec: WaveSpec) -> DataFrame:
     return read_source(spark, raw_dir, spec.raw_table)
 
 
-def loaded_wave(spark: SparkSession, raw_dir: str, spec: WaveSpec) -> DataFrame:
-    """The wave as its load job stores it, planned lazily from the raw table."""
-    return load_responses(raw_wave(spark, raw_dir, spec), spec)
+def raw_equals(raw: DataFrame, stored_equals: Mapping[str, str]) -> DataFrame:
+    """Keeps raw rows whose text column (by stored name) equals a value.
+
+    For a value that is not a missing-answer token this is the same as filtering
+    the loaded column, but written on the raw column it reaches the Parquet scan.
+    """
+    names = dict(zip(stored_names(raw.columns), raw.columns))
+    for stored, value in stored_equals.items():
+        if value in MISSING_TOKENS or stored not in names:
+            continue
+        raw = raw.where(F.col(ident(names[stored])) == value)
+    return raw
 
 
-def loaded_waves(spark: SparkSession, raw_dir: str, waves: tuple[WaveSpec, ...] = DEFAULT_WAVES) -> dict[int, DataFrame]:
-    return {w.year: loaded_wave(spark, raw_dir, w) for w in waves}
+def loaded_wave(spark: SparkSession, raw_dir: str, spec: WaveSpec, equals: Mapping[str, str] | None = None) -> DataFrame:
+    """The wave as its load job stores it, planned lazily from the raw table.
+
+    ``equals`` (stored column -> text) restricts the rows already at the scan.
+    """
+    raw = raw_wave(spark, raw_dir, spec)
+    if equals:
+        raw = raw_equals(raw, equals)
+    return load_responses(raw, spec)
+
+
+def loaded_waves(
+    spark: SparkSession,
+    raw_dir: str,
+    waves: tuple[WaveSpec, ...] = DEFAULT_WAVES,
+    fact_equals: Mapping[str, str] | None = None,
+) -> dict[int, DataFrame]:
+    """Loaded waves by year; ``fact_equals`` (fact column -> text) is pushed to each wave's source column."""
+    out = {}
+    for w in waves:
+        eq = {w.sources[c]: v for c, v in (fact_equals or {}).items() if c in w.sources}
+        out[w.year] = loaded_wave(spark, raw_dir, w, eq)
+    return out
 
 
 def store_wave(spark: SparkSession, raw_dir: str, year: int) -> DataFrame:
