@@ -94,24 +94,28 @@ def validate_raw_waves(spark: SparkSession, raw_dir: str) -> DataFrame:
         raw = read_source(spark, raw_dir, w.raw_table)
         salary = F.col(ident(_raw_header(raw, w, "annual_salary_usd")))
         titles = F.col(ident(_raw_header(raw, w, "titles")))
-        basic = raw.agg(
+        year = F.lit(w.year).cast("int").alias("year")
+        basic = raw.groupBy(year).agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(~_missing(salary) & ~salary.rlike(DECIMAL_TEXT)).alias("unparsed_salary"),
             F.count_if(_missing(titles)).alias("missing_titles"),
         )
-        ids = raw.groupBy(RAW_ID).agg(F.count(F.lit(1)).alias("_n")).agg(
-            F.count(F.lit(1)).alias("distinct_respondents"), F.count_if(F.col("_n") > 1).alias("repeated_ids")
+        ids = (
+            raw.groupBy(RAW_ID)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy(year)
+            .agg(F.count(F.lit(1)).alias("distinct_respondents"), F.count_if(F.col("_n") > 1).alias("repeated_ids"))
         )
-        copies = versions_of_repeated_ids(raw, RAW_ID).agg(
-            F.coalesce(F.sum(F.col("rows") - F.col("versions")), F.lit(0)).cast("long").alias("exact_copies")
+        copies = versions_of_repeated_ids(raw, RAW_ID).groupBy(year).agg(
+            F.sum(F.col("rows") - F.col("versions")).cast("long").alias("exact_copies")
         )
         parts.append(
-            basic.crossJoin(ids).crossJoin(copies).select(
-                F.lit(w.year).cast("int").alias("year"),
+            basic.join(ids, "year", "left").join(copies, "year", "left").select(
+                "year",
                 "rows",
-                "distinct_respondents",
-                "repeated_ids",
-                "exact_copies",
+                F.coalesce("distinct_respondents", F.lit(0)).alias("distinct_respondents"),
+                F.coalesce("repeated_ids", F.lit(0)).alias("repeated_ids"),
+                F.coalesce("exact_copies", F.lit(0)).cast("long").alias("exact_copies"),
                 "unparsed_salary",
                 "missing_titles",
             )
