@@ -63,6 +63,7 @@ def title_classifier(fact: DataFrame) -> DataFrame:
     stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in CLASSIFIER_CATEGORICAL + CLASSIFIER_MULTI], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01))
     model = Pipeline(stages=stages).fit(data.where(~F.col("held_out")))
+    data.unpersist()
     scored = model.transform(data)
     return scored.select(
         "year",
@@ -90,6 +91,7 @@ def salary_model(fact: DataFrame) -> DataFrame:
     stages.append(LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0, maxIter=50))
     train = data.where(~F.col("held_out") & F.col("annual_salary_usd").isNotNull())
     model = Pipeline(stages=stages).fit(train)
+    data.unpersist()
     scored = model.transform(data)
     estimate = F.expm1(F.col("prediction"))
     return scored.select(

@@ -42,6 +42,15 @@ OVER_FACT = (
     "top_languages_per_country",
     "language_share_change",
     "multiselect_token_hygiene",
+    "streaming_wave_tally",
+    "replace_fact_wave",
+    "run_named_analysis",
+    "usd_salary_labels",
+    "chart_titles_stacked",
+    "chart_education_lines",
+    "chart_salary_lines",
+    "chart_axis_limits",
+    "export_analysis_delimited",
 )
 
 # Reference queries over the raw tables only.
@@ -56,6 +65,12 @@ OVER_RAW = (
     "duplicate_responses",
     "list_stored_archives",
     "select_archive_members",
+    "hourly_submission_windows",
+    "header_name_mapping",
+    "page_query_parameters",
+    "discover_survey_waves",
+    "plan_wave_downloads",
+    "wave_load_status",
 )
 
 
@@ -63,13 +78,22 @@ def _read(name: str) -> str:
     return (HERE / f"{name}.sql").read_text()
 
 
+def _uses(body: str) -> list[str]:
+    """Analyses a reference query builds on, from its leading ``-- uses: a, b`` line."""
+    first = body.lstrip().split("\n", 1)[0]
+    if first.startswith("-- uses:"):
+        return [n.strip() for n in first[len("-- uses:"):].split(",") if n.strip()]
+    return []
+
+
 def with_fact(body: str) -> str:
-    """Prefixes a query with the ``fact`` CTE."""
-    fact = _read("fact_responses")
-    body = body.strip()
-    if body[:5].upper() == "WITH " or body[:5].upper() == "WITH\n":
-        return f"WITH fact AS (\n{fact}\n),\n{body[5:]}"
-    return f"WITH fact AS (\n{fact}\n)\n{body}"
+    """Prefixes a query with the ``fact`` CTE and the CTEs of the analyses it uses."""
+    ctes = [("fact", _read("fact_responses"))] + [(n, _read(n)) for n in _uses(body)]
+    body = "\n".join(line for line in body.strip().split("\n") if not line.startswith("-- uses:")).strip()
+    head = ",\n".join(f"{name} AS (\n{sql.strip()}\n)" for name, sql in ctes)
+    if body[:5].upper() in ("WITH ", "WITH\n"):
+        return f"WITH {head},\n{body[5:]}"
+    return f"WITH {head}\n{body}"
 
 
 def reference_sql(name: str) -> str:
