@@ -71,6 +71,9 @@ OVER_RAW = (
     "discover_survey_waves",
     "plan_wave_downloads",
     "wave_load_status",
+    "profile_waves",
+    "metadata",
+    "refresh_wave_profile",
 )
 
 
@@ -96,12 +99,23 @@ def with_fact(body: str) -> str:
     return f"WITH {head}\n{body}"
 
 
+def with_uses(body: str) -> str:
+    """Prefixes a raw-table query with the CTEs of the queries it uses."""
+    ctes = [(n, _read(n)) for n in _uses(body)]
+    body = "\n".join(line for line in body.strip().split("\n") if not line.startswith("-- uses:")).strip()
+    head = ",\n".join(f"{name} AS (\n{sql.strip()}\n)" for name, sql in ctes)
+    if body[:5].upper() in ("WITH ", "WITH\n"):
+        return f"WITH {head},\n{body[5:]}"
+    return f"WITH {head}\n{body}"
+
+
 def reference_sql(name: str) -> str:
     """The DuckDB reference SQL of job ``name``."""
     if name in OVER_FACT:
         return with_fact(_read(name))
     if name in OVER_RAW:
-        return _read(name)
+        body = _read(name)
+        return with_uses(body) if _uses(body) else body
     raise KeyError(name)
 
 
