@@ -1,4 +1,4 @@
-"""Hand-worked results on ten made-up responses: the fact rows and the six reference analyses."""
+"""Hand-worked results on ten made-up responses: the fact rows and the six cohort analyses."""
 
 from __future__ import annotations
 

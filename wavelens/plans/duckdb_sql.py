@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the jobs whose result SQL can state.
+"""DuckDB statements of the results of the jobs whose result SQL can state.
 
 Each ``<job>.sql`` beside this module is the job's result written directly in
 DuckDB SQL over the raw tables (registered as views under their names). Queries
@@ -13,7 +13,7 @@ from pathlib import Path
 
 HERE = Path(__file__).parent
 
-# Reference queries that read the fact table through the ``fact`` CTE.
+# Statements that read the fact table through the ``fact`` CTE.
 OVER_FACT = (
     "build_fact_responses",
     "analytics_titles_per_year",
@@ -53,7 +53,7 @@ OVER_FACT = (
     "export_analysis_delimited",
 )
 
-# Reference queries over the raw tables only.
+# Statements over the raw tables only.
 OVER_RAW = (
     "load_responses_2017",
     "load_responses_2018",
@@ -82,7 +82,7 @@ def _read(name: str) -> str:
 
 
 def _uses(body: str) -> list[str]:
-    """Analyses a reference query builds on, from its leading ``-- uses: a, b`` line."""
+    """Analyses a statement builds on, from its leading ``-- uses: a, b`` line."""
     first = body.lstrip().split("\n", 1)[0]
     if first.startswith("-- uses:"):
         return [n.strip() for n in first[len("-- uses:"):].split(",") if n.strip()]
@@ -109,8 +109,8 @@ def with_uses(body: str) -> str:
     return f"WITH {head}\n{body}"
 
 
-def reference_sql(name: str) -> str:
-    """The DuckDB reference SQL of job ``name``."""
+def duckdb_sql(name: str) -> str:
+    """The DuckDB statement of the result of job ``name``."""
     if name in OVER_FACT:
         return with_fact(_read(name))
     if name in OVER_RAW:
@@ -119,5 +119,5 @@ def reference_sql(name: str) -> str:
     raise KeyError(name)
 
 
-def reference_queries() -> dict[str, str]:
-    return {name: reference_sql(name) for name in OVER_FACT + OVER_RAW}
+def duckdb_queries() -> dict[str, str]:
+    return {name: duckdb_sql(name) for name in OVER_FACT + OVER_RAW}

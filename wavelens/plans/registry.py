@@ -102,11 +102,16 @@ def delimited_lines(df: DataFrame, order: list | None = None, sep: str = "|") ->
 def export_analysis_delimited(
     spark: SparkSession, raw_dir: str, analysis: str = "years_experience_per_type_of_role", target: str | None = None
 ) -> DataFrame:
-    """Writes an analysis as pipe-separated text (header, 0-based row index) and returns its lines."""
+    """Writes an analysis as pipe-separated text (header, 0-based row index) and returns its lines.
+
+    Without ``target`` the file replaces the job's own export in the warehouse; a
+    given ``target`` folder must not exist yet (it is never overwritten).
+    """
     result = run_analysis(spark, raw_dir, analysis)
     lines = delimited_lines(result, _sort_columns(ORDERED.get(analysis)))
+    mode = "errorifexists" if target else "overwrite"
     target = target or table_path(spark, raw_dir, f"exports/{analysis}")
-    lines.orderBy("line_number").coalesce(1).select("line").write.mode("overwrite").text(target)
+    lines.orderBy("line_number").coalesce(1).select("line").write.mode(mode).text(target)
     return lines
 
 
