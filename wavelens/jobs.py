@@ -40,6 +40,7 @@ from wavelens.plans.quality import (
     fact_experience_bands,
     fact_title_flags,
     header_name_mapping,
+    salary_by_pay_period,
     validate_raw_waves,
 )
 from wavelens.plans.registry import export_analysis_delimited, run_named_analysis
@@ -60,7 +61,7 @@ __all__ = [
     "fact_title_flags", "header_name_mapping", "list_stored_archives", "load_question_dictionaries",
     "load_responses_2017", "load_responses_2018", "load_responses_2019", "metadata", "page_query_parameters",
     "plan_wave_downloads", "profile_waves", "refresh_wave_profile", "replace_fact_wave", "run_named_analysis",
-    "select_archive_members", "usd_salary_labels", "validate_raw_waves", "wave_load_status",
+    "salary_by_pay_period", "select_archive_members", "usd_salary_labels", "validate_raw_waves", "wave_load_status",
 ]
 
 
@@ -98,6 +99,7 @@ title_cooccurrence = _over_fact(analyses.title_cooccurrence)
 top_languages_per_country = _over_fact(analyses.top_languages_per_country)
 language_share_change = _over_fact(analyses.language_share_change)
 multiselect_token_hygiene = _over_fact(analyses.multiselect_token_hygiene)
+language_usage_by_cohort = _over_fact(analyses.language_usage_by_cohort)
 
 
 def analytics_salary_per_year(spark: SparkSession, raw_dir: str) -> DataFrame:

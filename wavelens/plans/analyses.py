@@ -353,3 +353,33 @@ def respondent_raking_weights(fact: DataFrame, targets: DataFrame, max_passes: i
 
     rows = fact.select("year", "respondent", "country", "employment_status")
     return raking_weights(rows, targets, ["year"], ["country", "employment_status"], max_passes)
+
+
+def language_usage_by_cohort(fact: DataFrame) -> DataFrame:
+    """Per year and language: users with and without analytics titles, and each count's share of its cohort.
+
+    Each row contributes its distinct languages plus a row marker, so the cohort
+    sizes come out of the same aggregation as the language counts.
+    """
+    items = fact.select(
+        "year", "has_analytics_title", F.explode(token_rows(token_set("development_languages_used"))).alias("_i")
+    )
+    c = items.groupBy("year", F.col("_i.kind").alias("kind"), F.col("_i.token").alias("language")).agg(
+        F.count_if(analytics()).alias("with_analytics_title"),
+        F.count_if(~analytics()).alias("without_analytics_title"),
+    )
+    by_year = Window.partitionBy("year")
+    marker = F.col("kind") == ROW_MARKER
+    sized = c.select(
+        "*",
+        F.max(F.when(marker, F.col("with_analytics_title"))).over(by_year).alias("_a"),
+        F.max(F.when(marker, F.col("without_analytics_title"))).over(by_year).alias("_o"),
+    )
+    return sized.where(F.col("kind") == TOKEN).select(
+        "year",
+        "language",
+        "with_analytics_title",
+        "without_analytics_title",
+        ratio("with_analytics_title", "_a").alias("share_with"),
+        ratio("without_analytics_title", "_o").alias("share_without"),
+    )

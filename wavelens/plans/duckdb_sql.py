@@ -51,6 +51,7 @@ OVER_FACT = (
     "chart_salary_lines",
     "chart_axis_limits",
     "export_analysis_delimited",
+    "language_usage_by_cohort",
 )
 
 # Statements over the raw tables only.
@@ -74,6 +75,7 @@ OVER_RAW = (
     "profile_waves",
     "metadata",
     "refresh_wave_profile",
+    "salary_by_pay_period",
 )
 
 

@@ -148,3 +148,32 @@ def country_spelling_variants(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spelling_variants(_union(parts), ["year"], "country").select(
         "year", "canonical", "spelling", F.col("respondents").cast("long").alias("respondents")
     )
+
+
+# Pay-period columns of the waves that report local pay (stored names).
+PAY_PERIOD_COLUMNS = {2018: "salary_type", 2019: "pay_period"}
+
+
+def salary_by_pay_period(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per wave and reported pay period: respondents with a USD salary and their discrete median.
+
+    Annual USD amounts converted from weekly or monthly pay should not differ
+    wildly from yearly ones; a large gap points at a conversion problem.
+    """
+    from wavelens.operators.percentiles import discrete_percentiles
+
+    parts = []
+    for w in DEFAULT_WAVES:
+        col = PAY_PERIOD_COLUMNS.get(w.year)
+        if col is None:
+            continue
+        parts.append(
+            loaded_wave(spark, raw_dir, w).selectExpr(
+                f"CAST({w.year} AS INT) AS year",
+                f"{ident(col)} AS pay_period",
+                f"CAST({ident(w.sources['annual_salary_usd'])} AS DOUBLE) AS salary",
+            )
+        )
+    return discrete_percentiles(_union(parts), ["year", "pay_period"], "salary", {"median_salary_usd": 0.5}, "salaried").select(
+        "year", "pay_period", "salaried", "median_salary_usd"
+    )
