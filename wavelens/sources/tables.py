@@ -2,15 +2,37 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
+# Inferred schemas of local raw files, keyed by path, size and modification time, so planning a
+# job does not read the same Parquet footers again; a changed file gets a new key.
+_SCHEMAS: dict[tuple, StructType] = {}
+
+
+def _stamp(path: str) -> tuple | None:
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local or not os.path.isfile(local):
+        return None
+    st = os.stat(local)
+    return (os.path.abspath(local), st.st_size, st.st_mtime_ns)
+
+
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scans raw table ``name`` (``{folder}/{name}.parquet``)."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    key = _stamp(path)
+    if key is not None and key in _SCHEMAS:
+        return spark.read.schema(_SCHEMAS[key]).parquet(path)
+    df = spark.read.parquet(path)
+    if key is not None:
+        _SCHEMAS[key] = df.schema
+    return df
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

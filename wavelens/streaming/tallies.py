@@ -22,6 +22,7 @@ from wavelens.functions.recode import flag_any_of_sql
 from wavelens.plans.fact import title_array_sql
 from wavelens.plans.waves import DEFAULT_WAVES, WaveSpec
 from wavelens.session import stream_checkpoint, table_path
+from wavelens.sources.tables import read_source
 from wavelens.sources.waves import load_responses
 from wavelens.streaming.sinks import changelog_writer, latest_rows
 
@@ -31,7 +32,7 @@ SUBMITTED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 def wave_stream(spark: SparkSession, raw_dir: str, spec: WaveSpec, files_per_batch: int = 1) -> DataFrame:
     """The raw export of one wave as a stream of typed rows (files in ``raw_dir`` named like the wave's table)."""
-    schema = spark.read.parquet(f"{raw_dir.rstrip('/')}/{spec.raw_table}.parquet").schema
+    schema = read_source(spark, raw_dir, spec.raw_table).schema
     raw = (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", f"{spec.raw_table}.parquet")
