@@ -85,3 +85,15 @@ def test_experience_in_order(spark, golden):
         (2018, "0-2 years", 0, 1), (2018, "10+ years", 0, 1), (2018, "6-10 years", 1, 0),
         (2017, "10+ years", 0, 1), (2017, "3-5 years", 1, 0), (2017, "6-10 years", 1, 0),
     ]
+
+
+def test_named_analysis_reads_stored_fact(spark, golden):
+    from wavelens.plans.registry import FACT_ANALYSES, run_analysis
+
+    direct = {tuple(r) for r in jobs.analytics_titles_per_year(spark, golden).collect()}
+    stored = {tuple(r) for r in run_analysis(spark, golden, "analytics_titles_per_year").collect()}
+    assert stored == direct
+    for name in FACT_ANALYSES:
+        run_analysis(spark, golden, name).collect()
+    with pytest.raises(KeyError):
+        run_analysis(spark, golden, "no_such_analysis")

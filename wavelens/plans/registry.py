@@ -23,6 +23,26 @@ FACT_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "employment_status_per_year": analyses.employment_status_per_year,
     "students_with_analytics_titles_per_year": analyses.students_with_analytics_titles_per_year,
     "years_experience_per_type_of_role": analyses.years_experience_per_type_of_role,
+    "student_share_per_year": analyses.student_share_per_year,
+    "analytics_share_by_country": analyses.analytics_share_by_country,
+    "analytics_share_by_company_size": analyses.analytics_share_by_company_size,
+    "experience_distribution_by_cohort": analyses.experience_distribution_by_cohort,
+    "cohort_comparison_report": analyses.cohort_comparison_report,
+    "salary_median_by_country": analyses.salary_median_by_country,
+    "salary_median_by_experience_band": analyses.salary_median_by_experience_band,
+    "salary_median_by_education_level": analyses.salary_median_by_education_level,
+    "salary_quartiles_by_cohort": analyses.salary_quartiles_by_cohort,
+    "approx_salary_quantiles": analyses.approx_salary_quantiles,
+    "language_usage_per_year": analyses.language_usage_per_year,
+    "language_usage_by_cohort": analyses.language_usage_by_cohort,
+    "database_usage_per_year": analyses.database_usage_per_year,
+    "title_popularity_per_year": analyses.title_popularity_per_year,
+    "editor_usage_by_cohort": analyses.editor_usage_by_cohort,
+    "language_wanted_vs_used": analyses.language_wanted_vs_used,
+    "title_cooccurrence": analyses.title_cooccurrence,
+    "top_languages_per_country": analyses.top_languages_per_country,
+    "language_share_change": analyses.language_share_change,
+    "multiselect_token_hygiene": analyses.multiselect_token_hygiene,
 }
 
 # Sort keys of the analyses that define a row order: (column, descending).
