@@ -91,56 +91,19 @@ def strip_spaces(c: Column | str) -> Column:
     return F.replace(_col(c), F.lit(" "), F.lit(""))
 
 
+# Number pattern printing a double's shortest digits without exponent: at least one digit on
+# each side of the point, and room for every fraction digit a double can have.
+PLAIN_DECIMAL = "0.0" + "#" * 340
+
+
 def double_text(c: Column | str) -> Column:
     """Shortest decimal text of a double without exponent, '.0' for whole values.
 
     85000.0 -> '85000.0', 1.5E7 -> '15000000.0', 1.0E-4 -> '0.0001'.
     """
-    col = _col(c)
-    s = col.cast("string")
-    sci = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
-    sign = F.regexp_extract(s, sci, 1)
-    digits = F.concat(
-        F.regexp_extract(s, sci, 2),
-        F.regexp_replace(F.regexp_extract(s, sci, 3), "0+$", ""),
-    )
-    exp = F.regexp_extract(s, sci, 4).cast("int")
-    n = F.length(digits)
-    point = exp + F.lit(1)
-    positive = F.when(
-        n <= point, F.concat(sign, F.rpad(digits, point, F.lit("0")), F.lit(".0"))
-    ).otherwise(
-        F.concat(sign, digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, n))
-    )
-    negative = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    return (
-        F.when(col.isNull(), F.lit(None).cast("string"))
-        .when(~s.rlike(sci), s)
-        .when(exp >= 0, positive)
-        .otherwise(negative)
-    )
-
-
-_SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    return F.call_function("format_number", _col(c), F.lit(PLAIN_DECIMAL))
 
 
 def double_text_sql(expr: str) -> str:
     """SQL text of :func:`double_text` over SQL expression ``expr``."""
-    s = f"CAST({expr} AS STRING)"
-    sign = f"regexp_extract({s}, {lit(_SCI)}, 1)"
-    digits = (
-        f"concat(regexp_extract({s}, {lit(_SCI)}, 2), "
-        f"regexp_replace(regexp_extract({s}, {lit(_SCI)}, 3), '0+$', ''))"
-    )
-    exp = f"CAST(regexp_extract({s}, {lit(_SCI)}, 4) AS INT)"
-    point = f"({exp} + 1)"
-    positive = (
-        f"CASE WHEN length({digits}) <= {point} THEN concat({sign}, rpad({digits}, {point}, '0'), '.0') "
-        f"ELSE concat({sign}, substr({digits}, 1, {point}), '.', substr({digits}, {point} + 1)) END"
-    )
-    negative = f"concat({sign}, '0.', repeat('0', -{exp} - 1), {digits})"
-    return (
-        f"CASE WHEN {expr} IS NULL THEN CAST(NULL AS STRING) "
-        f"WHEN NOT {s} RLIKE {lit(_SCI)} THEN {s} "
-        f"WHEN {exp} >= 0 THEN {positive} ELSE {negative} END"
-    )
+    return f"format_number({expr}, {lit(PLAIN_DECIMAL)})"
