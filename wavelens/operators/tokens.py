@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavelens.functions.multiselect import token_set
 
 ROW_MARKER = 0
 REPORTING_MARKER = 1
@@ -37,28 +36,16 @@ def token_counts(
     keys: Sequence[str],
     tokens: Column,
     name: str,
-    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Rows holding each token per group, with the group's row total as ``_total``.
 
-    ``tokens`` must already hold each token at most once per row. ``extra`` adds
-    filtered counts (predicate columns evaluated per row).
+    ``tokens`` must already hold each token at most once per row.
     """
-    extra = extra or {}
-    exploded = df.select(
-        *keys,
-        *[c.alias(f"_p_{n}") for n, c in extra.items()],
-        F.explode(token_rows(tokens)).alias("_item"),
+    exploded = df.select(*keys, F.explode(token_rows(tokens)).alias("_item"))
+    counted = exploded.groupBy(*keys, F.col("_item.kind").alias("_kind"), F.col("_item.token").alias(name)).agg(
+        F.count(F.lit(1)).alias("respondents")
     )
-    aggs = [F.count(F.lit(1)).alias("respondents")] + [
-        F.count_if(F.coalesce(F.col(f"_p_{n}"), F.lit(False))).alias(n) for n in extra
-    ]
-    counted = exploded.groupBy(*keys, F.col("_item.kind").alias("_kind"), F.col("_item.token").alias(name)).agg(*aggs)
     by_group = Window.partitionBy(*keys)
     total = F.max(F.when(F.col("_kind") == ROW_MARKER, F.col("respondents"))).over(by_group)
     return counted.withColumn("_total", total).where(F.col("_kind") == TOKEN).drop("_kind")
 
-
-def clean_tokens(c: Column | str) -> Column:
-    """Trimmed, de-duplicated tokens without empty and placeholder ones."""
-    return token_set(c)

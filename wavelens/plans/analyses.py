@@ -15,7 +15,8 @@ from wavelens.functions.numeric import percent, ratio
 from wavelens.operators.cohorts import advanced_degree, analytics, cohort_counts
 from wavelens.operators.percentiles import discrete_percentiles
 from wavelens.operators.tokens import REPORTING_MARKER, ROW_MARKER, TOKEN, token_counts, token_rows
-from wavelens.plans.waves import TEN_PLUS
+from wavelens.operators.raking import raking_weights
+from wavelens.plans.waves import ARRAY_COLUMNS, TEN_PLUS
 
 MEDIAN = {"median": 0.5}
 FULL_TIME = "Employed full-time"
@@ -299,8 +300,6 @@ def language_share_change(fact: DataFrame) -> DataFrame:
 
 def multiselect_token_hygiene(fact: DataFrame) -> DataFrame:
     """Per year and array column: rows with empty, space-padded or repeated tokens."""
-    from wavelens.plans.waves import ARRAY_COLUMNS
-
     cols = ("titles",) + ARRAY_COLUMNS
     per_col = F.explode(
         F.array(
@@ -349,8 +348,6 @@ def respondent_raking_weights(fact: DataFrame, targets: DataFrame, max_passes: i
 
     ``targets``: year, dimension ('country' or 'employment_status'), category, share.
     """
-    from wavelens.operators.raking import raking_weights
-
     rows = fact.select("year", "respondent", "country", "employment_status")
     return raking_weights(rows, targets, ["year"], ["country", "employment_status"], max_passes)
 
