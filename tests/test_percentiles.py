@@ -56,3 +56,16 @@ def test_hot_group_spreads_over_chunks(spark):
     got = {r["k"]: r["m"] for r in discrete_percentiles(df, ["k"], "v", {"m": 0.5}).collect()}
     assert got["hot"] == brute([v for k, v in rows if k == "hot"], 0.5)
     assert got["cold"] == 3.0
+
+
+def test_hot_group_is_split_into_many_chunks(spark):
+    # One key with a third of the rows and a wide spread of values lands in many value chunks,
+    # so its running sums are computed by many tasks rather than one.
+    from pyspark.sql import functions as F
+
+    from wavelens.operators.percentiles import value_chunk
+
+    rows = [("hot", float(1000 + 37 * i)) for i in range(3000)] + [(f"k{i % 50}", float(i)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    chunks = df.where(F.col("k") == "hot").select(value_chunk("v").alias("b")).distinct().count()
+    assert chunks > 100

@@ -24,14 +24,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Chunks per unit of natural log: each chunk spans about 1.6% of the value range.
 CHUNKS_PER_LOG_UNIT = 64
 
 
-def value_chunk(v: str = "_v", resolution: int = CHUNKS_PER_LOG_UNIT) -> F.Column:
+def value_chunk(v: str = "_v", resolution: int = CHUNKS_PER_LOG_UNIT) -> Column:
     """Order-preserving chunk number of a double: equal values share a chunk, larger values never get a smaller one."""
     return F.expr(
         f"CASE WHEN isnan({v}) THEN 9223372036854775807 "
