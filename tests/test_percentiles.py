@@ -69,3 +69,9 @@ def test_hot_group_is_split_into_many_chunks(spark):
     df = spark.createDataFrame(rows, "k string, v double")
     chunks = df.where(F.col("k") == "hot").select(value_chunk("v").alias("b")).distinct().count()
     assert chunks > 100
+
+
+def test_keep_empty_groups(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", None), ("b", None), (None, None)], "k string, v double")
+    got = {r["k"]: (r["n"], r["m"]) for r in discrete_percentiles(df, ["k"], "v", {"m": 0.5}, "n", keep_empty_groups=True).collect()}
+    assert got == {"a": (1, 1.0), "b": (0, None), None: (0, None)}

@@ -48,16 +48,17 @@ def discrete_percentiles(
     value: str,
     quantiles: Mapping[str, float],
     count_name: str | None = None,
+    keep_empty_groups: bool = False,
 ) -> DataFrame:
     """One row per group with a non-null ``value``: keys, optional count, one column per quantile.
 
     ``quantiles`` maps output column names to q in (0, 1]. Nulls are ignored;
-    repeated values count each time.
+    repeated values count each time. With ``keep_empty_groups`` a group whose
+    values are all NULL also gets a row (count 0, NULL quantiles).
     """
     keys = list(keys)
-    src = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
+    base = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"))
+    src = base.where(F.col("_v").isNotNull())
     group = F.struct(*[F.col(k) for k in keys]).alias("_g")
     hist = src.groupBy(group, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", value_chunk("_v"))
 
@@ -66,7 +67,9 @@ def discrete_percentiles(
 
     # Chunk totals straight from the input: a partial aggregate whose shuffle carries one row
     # per (group, chunk) per task, instead of a second pass over the histogram.
-    totals = src.groupBy(group, value_chunk("_v").alias("_b")).agg(F.count(F.lit(1)).alias("_t"))
+    totals = (base if keep_empty_groups else src).groupBy(group, value_chunk("_v").alias("_b")).agg(
+        F.count("_v").alias("_t")
+    )
     lower = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_g",
@@ -81,6 +84,11 @@ def discrete_percentiles(
         target = F.ceil(F.lit(q).cast("decimal(12,9)") * F.col("_n"))
         aggs.append(F.min(F.when(F.col("_rank") >= target, F.col("_v"))).alias(name))
     out = ranked.groupBy("_g").agg(*aggs)
+    if keep_empty_groups:
+        groups = offsets.groupBy("_g").agg(F.max("_n").alias("_n_all"))
+        out = groups.join(out, "_g", "left").select(
+            "_g", F.col("_n_all").alias("_n"), *[F.col(name) for name in quantiles]
+        )
     cols = [F.col(f"_g.{k}").alias(k) for k in keys]
     if count_name:
         cols.append(F.col("_n").cast("long").alias(count_name))

@@ -47,13 +47,11 @@ def analytics_titles_per_year(fact: DataFrame) -> DataFrame:
 def analytics_salary_per_year(fact: DataFrame, country: str = US) -> DataFrame:
     """Per year: discrete median salary of respondents in ``country`` with and without analytics titles."""
     rows = fact.where(F.col("country") == country).select("year", "has_analytics_title", "annual_salary_usd")
-    years = rows.select("year").distinct()
-    med = discrete_percentiles(rows, ["year", "has_analytics_title"], "annual_salary_usd", MEDIAN)
-    wide = med.groupBy("year").agg(
+    med = discrete_percentiles(rows, ["year", "has_analytics_title"], "annual_salary_usd", MEDIAN, keep_empty_groups=True)
+    return med.groupBy("year").agg(
         F.max(F.when(F.col("has_analytics_title"), F.col("median"))).alias("with_analytics_roles"),
         F.max(F.when(~F.col("has_analytics_title"), F.col("median"))).alias("without_analytics_roles"),
     )
-    return years.join(wide, "year", "left").select("year", "with_analytics_roles", "without_analytics_roles")
 
 
 def analytics_titles_by_education_level(fact: DataFrame) -> DataFrame:
