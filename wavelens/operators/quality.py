@@ -26,9 +26,12 @@ def repeated_ids(raw: DataFrame, id_col: str) -> DataFrame:
     )
 
 
-def versions_of_repeated_ids(raw: DataFrame, id_col: str) -> DataFrame:
-    """Per repeated id: rows and distinct whole rows (``versions``; NULLs compare equal)."""
-    rep = repeated_ids(raw, id_col)
+def versions_of_repeated_ids(raw: DataFrame, id_col: str, rep: DataFrame | None = None) -> DataFrame:
+    """Per repeated id: rows and distinct whole rows (``versions``; NULLs compare equal).
+
+    ``rep`` (``_id``, ``rows``) may pass repeated ids already counted by the caller.
+    """
+    rep = repeated_ids(raw, id_col) if rep is None else rep
     rows = raw.join(rep.select(F.col("_id").alias(id_col)), id_col, "left_semi")
     versions = rows.distinct().groupBy(F.col(id_col).alias("_id")).agg(F.count(F.lit(1)).alias("versions"))
     return rep.join(versions, "_id").select(F.col("_id").alias(id_col), "rows", "versions")

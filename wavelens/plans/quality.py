@@ -95,26 +95,29 @@ def validate_raw_waves(spark: SparkSession, raw_dir: str) -> DataFrame:
         salary = F.col(ident(_raw_header(raw, w, "annual_salary_usd")))
         titles = F.col(ident(_raw_header(raw, w, "titles")))
         year = F.lit(w.year).cast("int").alias("year")
-        basic = raw.groupBy(year).agg(
+        # One shuffle of ids carries the per-id row count and the per-id counts of the row checks.
+        per_id = raw.groupBy(F.col(RAW_ID).alias("_id")).agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_if(~_missing(salary) & ~salary.rlike(DECIMAL_TEXT)).alias("unparsed_salary"),
-            F.count_if(_missing(titles)).alias("missing_titles"),
+            F.count_if(~_missing(salary) & ~salary.rlike(DECIMAL_TEXT)).alias("_u"),
+            F.count_if(_missing(titles)).alias("_m"),
         )
-        ids = (
-            raw.groupBy(RAW_ID)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .groupBy(year)
-            .agg(F.count(F.lit(1)).alias("distinct_respondents"), F.count_if(F.col("_n") > 1).alias("repeated_ids"))
+        summary = per_id.groupBy(year).agg(
+            F.sum("rows").cast("long").alias("rows"),
+            F.count(F.lit(1)).alias("distinct_respondents"),
+            F.count_if(F.col("rows") > 1).alias("repeated_ids"),
+            F.sum("_u").cast("long").alias("unparsed_salary"),
+            F.sum("_m").cast("long").alias("missing_titles"),
         )
-        copies = versions_of_repeated_ids(raw, RAW_ID).groupBy(year).agg(
+        rep = per_id.where(F.col("rows") > 1).select("_id", "rows")
+        copies = versions_of_repeated_ids(raw, RAW_ID, rep).groupBy(year).agg(
             F.sum(F.col("rows") - F.col("versions")).cast("long").alias("exact_copies")
         )
         parts.append(
-            basic.join(ids, "year", "left").join(copies, "year", "left").select(
+            summary.join(copies, "year", "left").select(
                 "year",
                 "rows",
-                F.coalesce("distinct_respondents", F.lit(0)).alias("distinct_respondents"),
-                F.coalesce("repeated_ids", F.lit(0)).alias("repeated_ids"),
+                "distinct_respondents",
+                "repeated_ids",
                 F.coalesce("exact_copies", F.lit(0)).cast("long").alias("exact_copies"),
                 "unparsed_salary",
                 "missing_titles",
