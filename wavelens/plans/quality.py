@@ -105,20 +105,23 @@ def validate_raw_waves(spark: SparkSession, raw_dir: str) -> DataFrame:
             F.sum("rows").cast("long").alias("rows"),
             F.count(F.lit(1)).alias("distinct_respondents"),
             F.count_if(F.col("rows") > 1).alias("repeated_ids"),
+            F.coalesce(F.sum(F.when(F.col("rows") > 1, F.col("rows"))), F.lit(0)).cast("long").alias("_repeated_rows"),
             F.sum("_u").cast("long").alias("unparsed_salary"),
             F.sum("_m").cast("long").alias("missing_titles"),
         )
-        rep = per_id.where(F.col("rows") > 1).select("_id", "rows")
-        copies = versions_of_repeated_ids(raw, RAW_ID, rep).groupBy(year).agg(
-            F.sum(F.col("rows") - F.col("versions")).cast("long").alias("exact_copies")
+        # Exact copies = rows of repeated ids minus their distinct whole rows; whole rows are only
+        # compared among rows of repeated ids.
+        rep = per_id.where(F.col("rows") > 1).select(F.col("_id").alias(RAW_ID))
+        distinct_rows = raw.join(rep, RAW_ID, "left_semi").distinct().groupBy(year).agg(
+            F.count(F.lit(1)).alias("_distinct_rows")
         )
         parts.append(
-            summary.join(copies, "year", "left").select(
+            summary.join(distinct_rows, "year", "left").select(
                 "year",
                 "rows",
                 "distinct_respondents",
                 "repeated_ids",
-                F.coalesce("exact_copies", F.lit(0)).cast("long").alias("exact_copies"),
+                (F.col("_repeated_rows") - F.coalesce("_distinct_rows", F.lit(0))).cast("long").alias("exact_copies"),
                 "unparsed_salary",
                 "missing_titles",
             )
