@@ -13,6 +13,7 @@ of countries or calendar hours, not with the number of responses.
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +32,19 @@ SUBMITTED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def wave_stream(spark: SparkSession, raw_dir: str, spec: WaveSpec, files_per_batch: int = 1) -> DataFrame:
-    """The raw export of one wave as a stream of typed rows (files in ``raw_dir`` named like the wave's table)."""
+    """The raw export of one wave as a stream of typed rows.
+
+    The wave is ``{raw_dir}/{table}.parquet``: either one file (picked out of the
+    folder by name) or a folder of part files, read ``files_per_batch`` at a time.
+    """
     schema = read_source(spark, raw_dir, spec.raw_table).schema
-    raw = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{spec.raw_table}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(raw_dir)
-    )
+    path = f"{raw_dir.rstrip('/')}/{spec.raw_table}.parquet"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isdir(local):
+        raw = reader.parquet(path)
+    else:
+        raw = reader.option("pathGlobFilter", f"{spec.raw_table}.parquet").parquet(raw_dir)
     return load_responses(raw, spec)
 
 
