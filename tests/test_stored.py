@@ -43,3 +43,27 @@ def test_delimited_quoting(spark):
         '0|1|"a|b"|"say ""hi"""|2.0|True',
         '1|2|"line\nbreak"||0.25|False',
     ]
+
+
+def test_stored_tables_rebuilt_when_inputs_change(spark):
+    import shutil
+    import tempfile
+
+    from tests.fixtures import write_golden
+    from wavelens.plans.registry import run_analysis
+    from wavelens.sources.tables import stamp_matches
+    from wavelens.plans.fact import fact_stamp
+
+    folder = write_golden(spark)
+    first = {tuple(r) for r in run_analysis(spark, folder, "analytics_titles_per_year").collect()}
+    assert stamp_matches(spark, table_path(spark, folder, FACT_TABLE), fact_stamp(folder))
+    # Replace the 2019 wave with an empty one of the same columns: the stored fact is now stale.
+    path = f"{folder}/wave_2019_responses.parquet"
+    empty = spark.read.parquet(path).limit(0)
+    staged = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/w"
+    empty.write.parquet(staged)
+    shutil.move(path, f"{staged}-old")
+    shutil.move(staged, path)
+    second = {tuple(r) for r in run_analysis(spark, folder, "analytics_titles_per_year").collect()}
+    assert {r[0] for r in first} == {2017, 2018, 2019}
+    assert {r[0] for r in second} == {2017, 2018}

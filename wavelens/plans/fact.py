@@ -26,7 +26,7 @@ from wavelens.functions.recode import (
 from wavelens.functions.sqltext import ident
 from wavelens.plans.waves import ARRAY_COLUMNS, DEFAULT_WAVES, FACT_COLUMNS, WaveSpec, wave_by_year
 from wavelens.session import table_path
-from wavelens.sources.tables import replace_partitions, write_table
+from wavelens.sources.tables import replace_partitions, source_stamp, write_stamp, write_table
 from wavelens.sources.waves import loaded_wave, loaded_waves
 
 FACT_TABLE = "fct_all_responses"
@@ -106,9 +106,15 @@ def stored_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, raw_dir, FACT_TABLE)).select(*FACT_COLUMNS)
 
 
+def fact_stamp(raw_dir: str) -> str:
+    return source_stamp(raw_dir, [w.raw_table for w in DEFAULT_WAVES])
+
+
 def build_fact_responses(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Builds the fact table from the raw waves, replaces the stored table (partitioned by year) and returns it."""
-    write_table(fact_from_raw(spark, raw_dir), table_path(spark, raw_dir, FACT_TABLE), ["year"])
+    path = table_path(spark, raw_dir, FACT_TABLE)
+    write_table(fact_from_raw(spark, raw_dir), path, ["year"])
+    write_stamp(spark, path, fact_stamp(raw_dir))
     return stored_fact(spark, raw_dir)
 
 

@@ -11,7 +11,7 @@ from wavelens.operators.profiling import approx_column_distinct, profile_table
 from wavelens.plans.waves import DEFAULT_WAVES, WaveSpec
 from wavelens.session import table_path
 from wavelens.sources.questions import read_dictionaries
-from wavelens.sources.tables import replace_partitions, write_table
+from wavelens.sources.tables import replace_partitions, source_stamp, stamp_matches, write_stamp, write_table
 from wavelens.sources.waves import loaded_wave
 
 METADATA_TABLE = "metadata"
@@ -62,7 +62,9 @@ def profile_waves(spark: SparkSession, raw_dir: str, since: int = 2017) -> DataF
     Fails with :class:`DictionaryMismatch` naming the year when a dictionary
     does not have one row per response column.
     """
-    write_table(wave_profiles(spark, raw_dir, since), table_path(spark, raw_dir, METADATA_TABLE), ["year"])
+    path = table_path(spark, raw_dir, METADATA_TABLE)
+    write_table(wave_profiles(spark, raw_dir, since), path, ["year"])
+    write_stamp(spark, path, profile_stamp(raw_dir, since))
     return stored_profile(spark, raw_dir)
 
 
@@ -79,12 +81,15 @@ def refresh_wave_profile(spark: SparkSession, raw_dir: str, year: int = 2019) ->
     return stored_profile(spark, raw_dir)
 
 
+def profile_stamp(raw_dir: str, since: int = 2017) -> str:
+    return source_stamp(raw_dir, [w.raw_table for w in _waves_since(since, DEFAULT_WAVES)] + ["wave_questions"])
+
+
 def metadata(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The stored column profile; the profiling job runs first when the table does not exist yet."""
-    try:
+    """The stored column profile; the profiling job runs first when it is missing or was built from other inputs."""
+    if stamp_matches(spark, table_path(spark, raw_dir, METADATA_TABLE), profile_stamp(raw_dir)):
         return stored_profile(spark, raw_dir)
-    except Exception:
-        return profile_waves(spark, raw_dir)
+    return profile_waves(spark, raw_dir)
 
 
 def approx_profile_distinct(spark: SparkSession, raw_dir: str, since: int = 2017) -> DataFrame:

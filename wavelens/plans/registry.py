@@ -11,9 +11,10 @@ from pyspark.sql.types import BooleanType, DoubleType, FloatType, StringType
 from wavelens.functions.text import double_text_sql
 from wavelens.functions.sqltext import ident
 from wavelens.plans import analyses
-from wavelens.plans.fact import FACT_TABLE, build_fact_responses, stored_fact
+from wavelens.plans.fact import FACT_TABLE, build_fact_responses, fact_stamp, stored_fact
 from wavelens.plans.profile import metadata
 from wavelens.session import table_path
+from wavelens.sources.tables import stamp_matches
 
 # Analyses over the fact table, by name.
 FACT_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -59,13 +60,10 @@ def _sort_columns(keys: list[tuple[str, bool]] | None) -> list | None:
 
 
 def fact_table(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The stored fact table, built first if it does not exist yet."""
-    try:
-        df = stored_fact(spark, raw_dir)
-        df.schema
-        return df
-    except Exception:
-        return build_fact_responses(spark, raw_dir)
+    """The stored fact table, (re)built first when it is missing or was built from other inputs."""
+    if stamp_matches(spark, table_path(spark, raw_dir, FACT_TABLE), fact_stamp(raw_dir)):
+        return stored_fact(spark, raw_dir)
+    return build_fact_responses(spark, raw_dir)
 
 
 def run_analysis(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:

@@ -16,11 +16,24 @@ _SCHEMAS: dict[tuple, StructType] = {}
 
 
 def _stamp(path: str) -> tuple | None:
+    """(path, bytes, newest modification) of a local file or folder of data files; None when unknown."""
     local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local or not os.path.isfile(local):
+    if "://" in local:
         return None
-    st = os.stat(local)
-    return (os.path.abspath(local), st.st_size, st.st_mtime_ns)
+    if os.path.isfile(local):
+        st = os.stat(local)
+        return (os.path.abspath(local), st.st_size, st.st_mtime_ns)
+    if os.path.isdir(local):
+        size, newest, count = 0, 0, 0
+        for root, dirs, files in os.walk(local):
+            dirs[:] = [d for d in dirs if not d.startswith((".", "_"))]
+            for f in files:
+                if f.startswith((".", "_")):
+                    continue
+                st = os.stat(os.path.join(root, f))
+                size, newest, count = size + st.st_size, max(newest, st.st_mtime_ns), count + 1
+        return (os.path.abspath(local), size, f"{newest}.{count}")
+    return None
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +78,31 @@ def read_table(spark: SparkSession, path: str, optional: bool = False) -> DataFr
         if optional:
             return None
         raise
+
+
+# Version of the stored-table layout and rules; stored tables written under another version are rebuilt.
+STORAGE_VERSION = "1"
+
+
+def source_stamp(folder: str, names: Sequence[str]) -> str:
+    """What a stored table was built from: the storage version and each local raw file's size and time."""
+    parts = [STORAGE_VERSION]
+    for name in names:
+        key = _stamp(f"{folder.rstrip('/')}/{name}.parquet")
+        parts.append(f"{name}:{key[1]}:{key[2]}" if key else f"{name}:?")
+    return "|".join(parts)
+
+
+def write_stamp(spark: SparkSession, table: str, stamp: str) -> None:
+    """Records the stamp of a table just written (beside it, as a one-row table)."""
+    spark.createDataFrame([(stamp,)], "stamp string").coalesce(1).write.mode("overwrite").json(f"{table}._stamp")
+
+
+def stamp_matches(spark: SparkSession, table: str, stamp: str) -> bool:
+    """True when the stored table exists and was built from the same inputs by the same storage version."""
+    try:
+        rows = spark.read.schema("stamp string").json(f"{table}._stamp").collect()
+        spark.read.parquet(table).schema
+    except AnalysisException:
+        return False
+    return len(rows) == 1 and rows[0]["stamp"] == stamp and "?" not in stamp
