@@ -36,7 +36,8 @@ def test_snake_case(spark, name, expected):
 def test_unnamed_headers():
     assert stored_column_name("Unnamed: 2", 2) == "col_2_unnamed"
     assert stored_column_name("", 2) == "col_2_unnamed"
-    assert stored_column_name("_c2", 2) == "col_2_unnamed"
+    assert stored_column_name("_c2", 2, from_csv=True) == "col_2_unnamed"
+    assert stored_column_name("_c2", 2) == "_c2"
 
 
 @pytest.mark.parametrize("value,expected", [("", None), ("NA", None), ("#N/A N/A", None), ("-nan", None), ("None", "None"), (" NA", " NA"), ("x", "x"), (None, None)])

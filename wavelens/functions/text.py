@@ -41,18 +41,18 @@ def snake_case_name(name: str) -> str:
     return "".join(out).lower()
 
 
-def stored_column_name(header: str, position: int) -> str:
-    """Stored name of an exported header: blank or 'Unnamed' headers get a positional name."""
-    if header is None or header.strip() == "" or "Unnamed" in header or _is_spark_blank(header, position):
+def stored_column_name(header: str, position: int, from_csv: bool = False) -> str:
+    """Stored name of an exported header: blank or 'Unnamed' headers get a positional name.
+
+    With ``from_csv`` the name Spark's CSV reader gives a blank header (``_c{n}``)
+    also counts as blank.
+    """
+    blank = header is None or header.strip() == "" or "Unnamed" in header
+    if blank or (from_csv and header == f"_c{position}"):
         return f"col_{position}_unnamed"
     return snake_case_name(header)
 
 
-def _is_spark_blank(header: str, position: int) -> bool:
-    # Spark's CSV reader names a blank header column `_c{n}`.
-    return header == f"_c{position}"
-
-
 def null_missing_sql(expr: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> str:
     """SQL text of :func:`null_missing` over SQL expression ``expr``.
 

@@ -243,7 +243,7 @@ def load_archives(
         by_year.setdefault(r["year"], []).append(r["part"])
     for year, paths in sorted(by_year.items()):
         raw = spark.read.csv(paths, header=True, multiLine=True, escape='"', inferSchema=False)
-        loaded = load_responses(raw, _spec_for(year, waves))
+        loaded = load_responses(raw, _spec_for(year, waves), from_csv=True)
         path = table_path(spark, namespace_dir, f"survey_{year}_responses")
         write_table(loaded, path)
         stored = spark.read.parquet(path)

@@ -17,17 +17,18 @@ from wavelens.session import table_path
 LONG_COLUMNS = ("respondent",)
 
 
-def stored_names(headers: list[str]) -> list[str]:
+def stored_names(headers: list[str], from_csv: bool = False) -> list[str]:
     """Stored column names of exported headers, by position."""
-    return [stored_column_name(h, i) for i, h in enumerate(headers)]
+    return [stored_column_name(h, i, from_csv) for i, h in enumerate(headers)]
 
 
-def load_responses(raw: DataFrame, spec: WaveSpec) -> DataFrame:
+def load_responses(raw: DataFrame, spec: WaveSpec, from_csv: bool = False) -> DataFrame:
     """Types one raw export: snake-case names, missing tokens as NULL, numeric columns parsed.
 
     Text columns keep their exact text. Column order follows the export.
+    ``from_csv`` marks headers read by Spark's CSV reader (blank ones arrive as ``_c{n}``).
     """
-    names = stored_names(raw.columns)
+    names = stored_names(raw.columns, from_csv)
     exprs = []
     for field, name in zip(raw.schema.fields, names):
         src = ident(field.name)

@@ -47,7 +47,7 @@ def ingest_landed_files(
     files_per_batch: int = 1,
 ) -> None:
     """Appends the typed rows of every not-yet-seen landed file to ``table_dir``, then stops."""
-    typed = load_responses(landing_stream(spark, landing_dir, headers, files_per_batch), spec)
+    typed = load_responses(landing_stream(spark, landing_dir, headers, files_per_batch), spec, from_csv=True)
     q = (
         typed.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
