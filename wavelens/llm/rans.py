@@ -13,15 +13,19 @@ import numpy as np
 
 SCALE_BITS = 20
 SCALE = 1 << SCALE_BITS
-LANES = 512
-BLOCK = 1 << 18
+LANES = 4096
+BLOCK = 1 << 20
 LOWEST = np.uint64(1 << 31)
 WORD = np.uint64(32)
 
 
 def frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids, and their frequencies scaled to sum to SCALE with none below one."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    if len(ids) and int(ids.max()) >= 1 << 24:
+        raise ValueError("token ids must be below 2 ** 24")
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     if len(symbols) > SCALE:
         raise ValueError(f"{len(symbols)} distinct ids; at most {SCALE} can be coded")
     if not len(symbols):
@@ -74,7 +78,9 @@ def decode_block(n: int, states: bytes, words: bytes, freqs: np.ndarray, slots:
 def encode(ids: np.ndarray) -> tuple[bytes, bytes, list[dict]]:
     """The table of ``ids`` (symbols, frequencies) and their blocks: n, states, words and crc."""
     symbols, freqs = frequencies(ids)
-    ranks = np.searchsorted(symbols, ids)
+    places = np.zeros(int(symbols[-1]) + 1 if len(symbols) else 1, np.uint32)
+    places[symbols] = np.arange(len(symbols))
+    ranks = places[ids]
     blocks = []
     for at in range(0, len(ids), BLOCK):
         states, words = encode_block(ranks[at : at + BLOCK], freqs)

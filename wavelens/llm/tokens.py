@@ -1,7 +1,7 @@
-"""Token ids of whole texts, with one call to the tokenizer per distinct word instead of per text.
+"""Token ids of whole texts, with the tokenizer called once per distinct word instead of per text.
 
 Byte-level tokenizers split a text into words before they merge bytes, and a space followed by a
-visible character always starts a word. Texts are therefore cut there, and the ids of each piece are
+visible character always starts a word. Texts are therefore cut there and the ids of each piece are
 remembered. Texts with irregular white space around a space go to the tokenizer whole.
 """
 
@@ -9,13 +9,22 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+from tokenizers import Tokenizer, pre_tokenizers
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
-MOST_WORDS = 1_000_000
+MOST_WORDS = 500_000
 # A space inside a longer run of white space, or one that ends such a run and the text.
 IRREGULAR = re.compile(r"\s (?:\s|$)")
+# A word of Latin letters and its punctuation, which the tokenizer splits from each other.
+PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# Byte-level vocabularies write a byte as the character of that number if it is printable,
+# and the others in turn as the characters from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+WRITTEN = dict(zip((b for b in range(256) if b not in PRINTABLE), range(256, 512)))
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -23,37 +32,51 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-class TextEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids."""
+class WordIds(dict):
+    """The ids of words as bytes, looked up in the tokenizer when missing. Words not met for long are forgotten."""
 
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer, self.model, self.older = tokenizer, tokenizer.model, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            plain = PLAIN.fullmatch(piece)
+            if plain is None:
+                ids = whole_ids(self.tokenizer, piece)
+            elif plain[2]:
+                ids = self[plain[1]] + self[plain[2]]
+            else:
+                written = piece.encode().decode("latin-1").translate(WRITTEN)
+                ids = array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
+        if len(self) >= MOST_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = ids
+        return ids
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
+def whole_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def encode(self, texts: Iterable[str | None]) -> Iterable[bytes]:
-        """The ids of each text as bytes; null counts as empty."""
+class TextEncoder:
+    """Encodes texts as unsigned 32-bit ids in the machine's byte order, which is little-endian wherever Spark runs."""
+
+    def __init__(self, path: str) -> None:
+        self.tokenizer = Tokenizer.from_file(path)
+        self.words = WordIds(self.tokenizer)
+        self.by_word = isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) and self.tokenizer.normalizer is None
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; null counts as empty."""
+        look_up = self.words.__getitem__
         for text in texts:
             text = text or ""
-            if IRREGULAR.search(text):
-                yield self.ids([text])[0]
-                continue
-            pieces = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-            new = [w for w in set(pieces) if w not in self.words]
-            if new:
-                if len(self.words) > MOST_WORDS:
-                    self.words.clear()
-                    new = list(set(pieces))
-                self.words.update(zip(new, self.ids(new)))
-            yield b"".join(map(self.words.__getitem__, pieces))
+            if not self.by_word or "\0" in text or IRREGULAR.search(text):
+                yield whole_ids(self.tokenizer, text)
+            else:
+                yield b"".join(map(look_up, text.replace(" ", "\0 ").split("\0")))
 
 
 @lru_cache(maxsize=2)
