@@ -25,6 +25,8 @@ from wavelens.llm.tokens import text_encoder, tokenizer_path
 LENGTH = 2048
 GROUP_PIECES = 50_000
 ROUNDS = 4
+# Token ids handed over at a time, which bounds a task's memory.
+BATCH_IDS = 1 << 20
 
 
 def token_pieces(
@@ -39,8 +41,12 @@ def token_pieces(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         end = np.array([end_id], "<u4").tobytes()
+
+        def frame(rows: list[tuple]) -> pd.DataFrame:
+            return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for name, ids in zip(batch["id"], text_encoder(path).encode(batch["text"])):
                 ids += end
                 n = len(ids) // 4
@@ -49,7 +55,11 @@ def token_pieces(
                     part = ids[4 * a : 4 * b]
                     rows.append((None if pd.isna(name) else int(name), piece, a, b - a, zlib.crc32(part), part)[: len(columns)])
                     a = b
-            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+                held += n
+                if held > BATCH_IDS:
+                    yield frame(rows)
+                    rows, held = [], 0
+            yield frame(rows)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     return docs.select(F.col(doc_id).cast("string").alias("id"), F.col(text).alias("text")).mapInPandas(cut, schema)

@@ -16,7 +16,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer, pre_tokenizers
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-MOST_WORDS = 500_000
+MOST_WORDS = 200_000
 # A space inside a longer run of white space, or one that ends such a run and the text.
 IRREGULAR = re.compile(r"\s (?:\s|$)")
 # A word of Latin letters and its punctuation, which the tokenizer splits from each other.
