@@ -69,6 +69,8 @@ def decode_block(n: int, states: bytes, words: bytes, freqs: np.ndarray, slots:
         out[at : at + len(x)] = r
         x = f[r] * (x >> np.uint64(SCALE_BITS)) + slot - below[r]
         low = np.flatnonzero(x < LOWEST)
+        if used + len(low) > len(stream):
+            raise ValueError("a block of token ids ends too early")
         x[low] = (x[low] << WORD) | stream[used : used + len(low)]
         used += len(low)
         x_all[: len(x)] = x

@@ -52,7 +52,7 @@ def write_shards(
     path = path or f"{checkpoint_root(docs.sparkSession)}/tables/shards-{uuid.uuid4().hex}"
     out = shuffled.select("shard", "bucket", F.col("place").cast("long"), "row.grown_shard", "row.document")
     out.write.option("compression", "zstd").partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return docs.sparkSession.read.schema(out.schema).parquet(path)
 
 
 def with_slots(written: DataFrame) -> DataFrame:
