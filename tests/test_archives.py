@@ -51,8 +51,9 @@ def test_load_archive(spark):
     result = {r.table_name: (r.rows, r.columns) for r in load_archives(spark, files, folder).collect()}
     assert result == {"survey_2017_responses": (2, 4), "survey_2017_questions": (4, 4)}
     from wavelens.session import table_path
+    from wavelens.sources.tables import read_stored
 
-    rows = spark.read.parquet(table_path(spark, folder, "survey_2017_responses")).orderBy("respondent").collect()
+    rows = read_stored(spark, table_path(spark, folder, "archives/survey_2017_responses")).orderBy("respondent").collect()
     assert [tuple(r) for r in rows] == [(1, "Łodz", 'a, b\nc "d"', 85000.0), (2, None, None, 62.5)]
-    q = spark.read.parquet(table_path(spark, folder, "survey_2017_questions")).orderBy("ordinal").collect()
+    q = read_stored(spark, table_path(spark, folder, "archives/survey_2017_questions")).orderBy("ordinal").collect()
     assert [(r.ordinal, r.column_name, r.question_text) for r in q][:2] == [(0, "respondent", "Id, random"), (1, "country", "Where")]

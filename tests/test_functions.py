@@ -67,7 +67,7 @@ def test_percent(spark, n, d, expected):
 
 @pytest.mark.parametrize(
     "value,expected",
-    [(0.0, "$0"), (100.0, "$100"), (1125.0, "$1.12K"), (123456.0, "$123K"), (999500.0, "$1M"), (-1500.0, "$-1.5K"), (2000000.0, "$2M"), (1e15, None), (None, None)],
+    [(1.075, "$1.07"), (1.125, "$1.12"), (62.25, "$62.2"), (0.5, "$0.5"), (999.5, "$1K"), (0.0, "$0"), (100.0, "$100"), (1125.0, "$1.12K"), (123456.0, "$123K"), (999500.0, "$1M"), (-1500.0, "$-1.5K"), (2000000.0, "$2M"), (1e15, None), (None, None)],
 )
 def test_usd_label(spark, value, expected):
     assert one(spark, usd_label("v"), value, "v double") == expected

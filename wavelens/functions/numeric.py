@@ -43,7 +43,16 @@ def usd_label(c: Column | str) -> Column:
     v = _col(c).cast("double")
     mag = F.floor(F.log10(F.abs(v)))
     scale = F.pow(F.lit(10.0), mag - 2)
-    rounded = F.when(v == 0, F.lit(0.0)).otherwise(F.bround(v / scale, 0) * scale)
+    # Between 1 and 1000 most decimal fractions have no exact double, so ties are decided in whole 2**-52 steps.
+    places = F.when(mag == 0, 100).when(mag == 1, 10).otherwise(1)
+    steps52 = (F.abs(v) * F.lit(2.0**52)).cast("long").cast("decimal(20,0)") * places.cast("decimal(3,0)")
+    one = F.lit(2**52).cast("decimal(20,0)")
+    rest = steps52 % one
+    whole = ((steps52 - rest) / one).cast("long")
+    up = (rest * 2 > one) | ((rest * 2 == one) & (whole % 2 == 1))
+    exact = F.signum(v) * (whole + F.when(up, 1).otherwise(0)) / places
+    near = F.when((F.abs(v) >= 1) & (F.abs(v) < 1000), exact).otherwise(F.bround(v / scale, 0) * scale)
+    rounded = F.when(v == 0, F.lit(0.0)).otherwise(near)
     steps = F.when(F.abs(rounded) < 1000, F.lit(0)).otherwise(F.floor(F.log10(F.abs(rounded)) / 3).cast("int"))
     shown = rounded / F.pow(F.lit(1000.0), steps)
     text = F.regexp_replace(F.regexp_replace(F.format_string("%.6f", shown), "0+$", ""), r"\.$", "")

@@ -47,7 +47,7 @@ from wavelens.plans.registry import export_analysis_delimited, run_named_analysi
 from wavelens.sources.questions import load_question_dictionaries
 from wavelens.streaming.tallies import hourly_submission_windows, streaming_wave_tally
 from wavelens.plans import analyses
-from wavelens.plans.fact import build_fact_responses, fact_from_raw, replace_fact_wave
+from wavelens.plans.fact import build_fact_responses, fact_from_raw, replace_fact_wave, stored_fact
 from wavelens.plans.waves import DEFAULT_WAVES
 from wavelens.sources.tables import read_source
 from wavelens.sources.waves import load_responses_2017, load_responses_2018, load_responses_2019
@@ -111,12 +111,12 @@ def analytics_salary_per_year(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def fact_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Reconciles the fact rows with the raw waves per year and counts flag-law breaks."""
+    """Reconciles the stored fact table with the raw waves per year and counts flag-law breaks."""
     raw_counts = None
     for w in DEFAULT_WAVES:
         c = read_source(spark, raw_dir, w.raw_table).select(F.lit(w.year).alias("year")).groupBy("year").agg(
             F.count(F.lit(1)).alias("raw_rows")
         )
         raw_counts = c if raw_counts is None else raw_counts.unionByName(c)
-    return analyses.fact_reconciliation(fact_from_raw(spark, raw_dir), raw_counts)
+    return analyses.fact_reconciliation(stored_fact(spark, raw_dir), raw_counts)
 

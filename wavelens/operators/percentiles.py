@@ -11,8 +11,8 @@ group here can be a third of all rows. Instead the plan
    function of the value (steps of 1/64 in log scale, about 1.6% wide), so a
    hot group spreads over many tasks without a pre-pass over the data;
 3. takes running sums inside each chunk (one task per chunk) and adds the
-   chunk's offset: the total of all lower chunks of its group, computed on a
-   small per-chunk totals table aggregated straight from the input;
+   chunk's offset: the total of all lower chunks of its group, summed from the
+   same pre-aggregated rows, so the input is read once;
 4. per group and q, keeps the smallest value whose global running count
    reaches ceil(q * n). Only partial/final aggregates remain.
 
@@ -58,18 +58,14 @@ def discrete_percentiles(
     """
     keys = list(keys)
     base = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"))
-    src = base.where(F.col("_v").isNotNull())
     group = F.struct(*[F.col(k) for k in keys]).alias("_g")
-    hist = src.groupBy(group, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", value_chunk("_v"))
+    # Groups without a value have one row here, with a null value and count 0.
+    hist = base.groupBy(group, "_v").agg(F.count("_v").alias("_c")).withColumn("_b", value_chunk("_v"))
 
     running = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = hist.withColumn("_cum", F.sum("_c").over(running))
+    local = hist.where(F.col("_v").isNotNull()).withColumn("_cum", F.sum("_c").over(running))
 
-    # Chunk totals straight from the input: a partial aggregate whose shuffle carries one row
-    # per (group, chunk) per task, instead of a second pass over the histogram.
-    totals = (base if keep_empty_groups else src).groupBy(group, value_chunk("_v").alias("_b")).agg(
-        F.count("_v").alias("_t")
-    )
+    totals = hist.groupBy("_g", "_b").agg(F.sum("_c").alias("_t"))
     lower = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_g",

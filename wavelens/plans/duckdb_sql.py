@@ -45,10 +45,8 @@ OVER_FACT = (
     "streaming_wave_tally",
     "replace_fact_wave",
     "run_named_analysis",
-    "usd_salary_labels",
     "chart_titles_stacked",
     "chart_education_lines",
-    "chart_salary_lines",
     "chart_axis_limits",
     "export_analysis_delimited",
     "language_usage_by_cohort",
@@ -79,7 +77,12 @@ OVER_RAW = (
 )
 
 
+# Jobs whose result is that of another one.
+SAME_AS = {"metadata": "profile_waves", "refresh_wave_profile": "profile_waves", "run_named_analysis": "analytics_titles_per_year"}
+
+
 def _read(name: str) -> str:
+    name = SAME_AS.get(name, name)
     return (HERE / f"{name}.sql").read_text()
 
 

@@ -24,9 +24,9 @@ from wavelens.functions.recode import (
     normalize_education_sql,
 )
 from wavelens.functions.sqltext import ident
-from wavelens.plans.waves import ARRAY_COLUMNS, DEFAULT_WAVES, FACT_COLUMNS, WaveSpec, wave_by_year
+from wavelens.plans.waves import ARRAY_COLUMNS, DEFAULT_WAVES, FACT_COLUMNS, WaveSpec
 from wavelens.session import table_path
-from wavelens.sources.tables import replace_partitions, source_stamp, write_stamp, write_table
+from wavelens.sources.tables import current_parts, is_current, read_stored, source_stamps, store
 from wavelens.sources.waves import loaded_wave, loaded_waves
 
 FACT_TABLE = "fct_all_responses"
@@ -101,35 +101,34 @@ def fact_from_raw(
     return fact
 
 
-def stored_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The stored fact table, columns in fact-table order (the partition column reads back last)."""
-    return spark.read.parquet(table_path(spark, raw_dir, FACT_TABLE)).select(*FACT_COLUMNS)
+def fact_stamps(spark: SparkSession, raw_dir: str, waves: tuple[WaveSpec, ...] = DEFAULT_WAVES) -> dict[int, str]:
+    return source_stamps(spark, raw_dir, {w.year: [w.raw_table] for w in waves})
 
 
-def fact_stamp(raw_dir: str) -> str:
-    return source_stamp(raw_dir, [w.raw_table for w in DEFAULT_WAVES])
+def build_fact_responses(spark: SparkSession, raw_dir: str, waves: tuple[WaveSpec, ...] = DEFAULT_WAVES) -> DataFrame:
+    """Builds the fact table from the raw waves, replaces the stored table (one part per year) and returns it."""
+    parts = {w.year: project_wave(loaded_wave(spark, raw_dir, w), w) for w in waves}
+    stamps = fact_stamps(spark, raw_dir, waves)
+    return store(spark, table_path(spark, raw_dir, FACT_TABLE), parts, stamps).select(*FACT_COLUMNS)
 
 
-def build_fact_responses(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Builds the fact table from the raw waves, replaces the stored table (partitioned by year) and returns it."""
+def stored_fact(spark: SparkSession, raw_dir: str, waves: tuple[WaveSpec, ...] = DEFAULT_WAVES) -> DataFrame:
+    """The stored fact table, (re)built first when it is missing or was built from other inputs."""
     path = table_path(spark, raw_dir, FACT_TABLE)
-    write_table(fact_from_raw(spark, raw_dir), path, ["year"])
-    write_stamp(spark, path, fact_stamp(raw_dir))
-    return stored_fact(spark, raw_dir)
+    if is_current(spark, path, fact_stamps(spark, raw_dir, waves)):
+        return read_stored(spark, path).select(*FACT_COLUMNS)
+    return build_fact_responses(spark, raw_dir, waves)
 
 
-def replace_fact_wave(spark: SparkSession, raw_dir: str, year: int = 2019) -> DataFrame:
+def replace_fact_wave(spark: SparkSession, raw_dir: str, year: int = 2019, waves: tuple[WaveSpec, ...] = DEFAULT_WAVES) -> DataFrame:
     """Rebuilds one year's rows of the stored fact table from its current raw wave.
 
-    Only partition ``year`` is rewritten; the stored table is built first when
+    Only that year is rewritten, also when the wave is now empty; the stored table is built first when
     it does not exist yet. Returns the whole stored table afterwards.
     """
     path = table_path(spark, raw_dir, FACT_TABLE)
-    try:
-        spark.read.parquet(path).schema
-    except Exception:
-        build_fact_responses(spark, raw_dir)
-    spec = wave_by_year(year)
+    if not current_parts(spark, path):
+        return build_fact_responses(spark, raw_dir, waves)
+    spec = next(w for w in waves if w.year == year)
     rows = project_wave(loaded_wave(spark, raw_dir, spec), spec)
-    replace_partitions(rows, path, ["year"])
-    return stored_fact(spark, raw_dir)
+    return store(spark, path, {year: rows}, fact_stamps(spark, raw_dir, (spec,)), whole=False).select(*FACT_COLUMNS)

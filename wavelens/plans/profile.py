@@ -11,7 +11,7 @@ from wavelens.operators.profiling import approx_column_distinct, profile_table
 from wavelens.plans.waves import DEFAULT_WAVES, WaveSpec
 from wavelens.session import table_path
 from wavelens.sources.questions import read_dictionaries
-from wavelens.sources.tables import replace_partitions, source_stamp, stamp_matches, write_stamp, write_table
+from wavelens.sources.tables import current_parts, is_current, read_stored, source_stamps, store
 from wavelens.sources.waves import loaded_wave
 
 METADATA_TABLE = "metadata"
@@ -52,43 +52,38 @@ def wave_profiles(spark: SparkSession, raw_dir: str, since: int = 2017, waves: t
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def stored_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(spark, raw_dir, METADATA_TABLE)).select(*PROFILE_COLUMNS)
+def profile_stamps(spark: SparkSession, raw_dir: str, waves: list[WaveSpec]) -> dict[int, str]:
+    return source_stamps(spark, raw_dir, {w.year: [w.raw_table, "wave_questions"] for w in waves})
 
 
-def profile_waves(spark: SparkSession, raw_dir: str, since: int = 2017) -> DataFrame:
+def _store_profile(spark: SparkSession, raw_dir: str, waves: list[WaveSpec], whole: bool) -> DataFrame:
+    pairs = _paired_dictionaries(spark, raw_dir, waves)
+    parts = {year: profile_table(loaded, "respondent", d, year) for year, (loaded, d) in pairs.items()}
+    stamps = profile_stamps(spark, raw_dir, waves)
+    return store(spark, table_path(spark, raw_dir, METADATA_TABLE), parts, stamps, whole).select(*PROFILE_COLUMNS)
+
+
+def profile_waves(spark: SparkSession, raw_dir: str, since: int = 2017, waves: tuple[WaveSpec, ...] = DEFAULT_WAVES) -> DataFrame:
     """Profiles every raw column of each wave since ``since`` and replaces the stored ``metadata`` table.
 
     Fails with :class:`DictionaryMismatch` naming the year when a dictionary
     does not have one row per response column.
     """
-    path = table_path(spark, raw_dir, METADATA_TABLE)
-    write_table(wave_profiles(spark, raw_dir, since), path, ["year"])
-    write_stamp(spark, path, profile_stamp(raw_dir, since))
-    return stored_profile(spark, raw_dir)
+    return _store_profile(spark, raw_dir, _waves_since(since, waves), whole=True)
 
 
-def refresh_wave_profile(spark: SparkSession, raw_dir: str, year: int = 2019) -> DataFrame:
-    """Recomputes one year's profile rows and swaps only that year's partition of the stored table."""
-    path = table_path(spark, raw_dir, METADATA_TABLE)
-    try:
-        spark.read.parquet(path).schema
-    except Exception:
-        return profile_waves(spark, raw_dir)
-    spec = [w for w in DEFAULT_WAVES if w.year == year]
-    rows = wave_profiles(spark, raw_dir, since=year, waves=tuple(spec))
-    replace_partitions(rows, path, ["year"])
-    return stored_profile(spark, raw_dir)
-
-
-def profile_stamp(raw_dir: str, since: int = 2017) -> str:
-    return source_stamp(raw_dir, [w.raw_table for w in _waves_since(since, DEFAULT_WAVES)] + ["wave_questions"])
+def refresh_wave_profile(spark: SparkSession, raw_dir: str, year: int = 2019, waves: tuple[WaveSpec, ...] = DEFAULT_WAVES) -> DataFrame:
+    """Recomputes one year's profile rows and replaces only those in the stored table."""
+    if not current_parts(spark, table_path(spark, raw_dir, METADATA_TABLE)):
+        return profile_waves(spark, raw_dir, waves=waves)
+    return _store_profile(spark, raw_dir, [w for w in waves if w.year == year], whole=False)
 
 
 def metadata(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The stored column profile; the profiling job runs first when it is missing or was built from other inputs."""
-    if stamp_matches(spark, table_path(spark, raw_dir, METADATA_TABLE), profile_stamp(raw_dir)):
-        return stored_profile(spark, raw_dir)
+    path = table_path(spark, raw_dir, METADATA_TABLE)
+    if is_current(spark, path, profile_stamps(spark, raw_dir, list(DEFAULT_WAVES))):
+        return read_stored(spark, path).select(*PROFILE_COLUMNS)
     return profile_waves(spark, raw_dir)
 
 

@@ -11,10 +11,9 @@ from pyspark.sql.types import BooleanType, DoubleType, FloatType, StringType
 from wavelens.functions.text import double_text_sql
 from wavelens.functions.sqltext import ident
 from wavelens.plans import analyses
-from wavelens.plans.fact import FACT_TABLE, build_fact_responses, fact_stamp, stored_fact
+from wavelens.plans.fact import FACT_TABLE, stored_fact
 from wavelens.plans.profile import metadata
 from wavelens.session import table_path
-from wavelens.sources.tables import stamp_matches
 
 # Analyses over the fact table, by name.
 FACT_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -59,20 +58,13 @@ def _sort_columns(keys: list[tuple[str, bool]] | None) -> list | None:
     return [F.col(c).desc() if desc else F.col(c).asc() for c, desc in keys]
 
 
-def fact_table(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The stored fact table, (re)built first when it is missing or was built from other inputs."""
-    if stamp_matches(spark, table_path(spark, raw_dir, FACT_TABLE), fact_stamp(raw_dir)):
-        return stored_fact(spark, raw_dir)
-    return build_fact_responses(spark, raw_dir)
-
-
 def run_analysis(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """Runs analysis ``name`` against the stored tables."""
     if name == "metadata":
         return metadata(spark, raw_dir)
     if name not in FACT_ANALYSES:
         raise KeyError(f"unknown analysis {name!r}; known: {sorted(FACT_ANALYSES) + ['metadata']}")
-    return FACT_ANALYSES[name](fact_table(spark, raw_dir))
+    return FACT_ANALYSES[name](stored_fact(spark, raw_dir))
 
 
 def run_named_analysis(spark: SparkSession, raw_dir: str, name: str = "analytics_titles_per_year") -> DataFrame:

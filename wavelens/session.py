@@ -64,9 +64,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def namespace_for(source_dir: str) -> str:
-    """A folder-safe name for the stored tables derived from one raw source folder."""
+    """A folder-safe name for the stored tables derived from one raw source folder: its last part and a digest of the whole path."""
     base = os.path.basename(os.path.normpath(_strip_scheme(source_dir))) or "default"
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", base)
+    digest = hashlib.sha1(_strip_scheme(source_dir).rstrip("/").encode("utf-8")).hexdigest()[:10]
+    return f"{re.sub(r'[^A-Za-z0-9_.-]', '_', base)}-{digest}"
 
 
 def table_path(spark: SparkSession, source_dir: str, table: str) -> str:

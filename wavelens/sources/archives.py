@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from wavelens.plans.waves import DEFAULT_WAVES, WaveSpec
 from wavelens.session import checkpoint_root, table_path, warehouse_root
 from wavelens.sources.questions import dictionaries
-from wavelens.sources.tables import write_table
+from wavelens.sources.tables import store
 from wavelens.sources.waves import load_responses
 
 ARCHIVE_NAME = r"^survey_(.+)_([0-9]{4})\.zip$"
@@ -244,17 +244,15 @@ def load_archives(
     for year, paths in sorted(by_year.items()):
         raw = spark.read.csv(paths, header=True, multiLine=True, escape='"', inferSchema=False)
         loaded = load_responses(raw, _spec_for(year, waves), from_csv=True)
-        path = table_path(spark, namespace_dir, f"survey_{year}_responses")
-        write_table(loaded, path)
-        stored = spark.read.parquet(path)
+        path = table_path(spark, namespace_dir, f"archives/survey_{year}_responses")
+        stored = store(spark, path, {None: loaded})
         results.append((f"survey_{year}_responses", year, "responses", stored.count(), len(stored.columns)))
 
     questions = dictionaries(extracted.where(F.col("kind") == "questions"))
     for r in questions.select("year").distinct().collect():
         year = r["year"]
-        path = table_path(spark, namespace_dir, f"survey_{year}_questions")
-        write_table(questions.where(F.col("year") == year), path)
-        stored = spark.read.parquet(path)
+        path = table_path(spark, namespace_dir, f"archives/survey_{year}_questions")
+        stored = store(spark, path, {None: questions.where(F.col("year") == year)})
         results.append((f"survey_{year}_questions", year, "questions", stored.count(), len(stored.columns)))
     shutil.rmtree(_local(staging), ignore_errors=True)
     return spark.createDataFrame(results, "table_name string, year int, kind string, rows bigint, columns int")

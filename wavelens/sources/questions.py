@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wavelens.functions.text import snake_case
 from wavelens.session import table_path
-from wavelens.sources.tables import read_source, write_table
+from wavelens.sources.tables import read_source, store
 
 QUESTIONS_SOURCE = "wave_questions"
 
@@ -40,8 +40,7 @@ def load_question_dictionaries(spark: SparkSession, raw_dir: str) -> DataFrame:
     written = None
     for year in years:
         path = table_path(spark, raw_dir, f"survey_{year}_questions")
-        write_table(rows.where(F.col("year") == year), path)
-        back = spark.read.parquet(path).select("year", "ordinal", "column_name", "question_text")
+        back = store(spark, path, {None: rows.where(F.col("year") == year)}).select("year", "ordinal", "column_name", "question_text")
         written = back if written is None else written.unionByName(back)
     if written is None:
         return rows.limit(0)

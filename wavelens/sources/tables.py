@@ -1,11 +1,16 @@
-"""Stored tables: Parquet folders that jobs replace whole or partition by partition."""
+"""Raw and stored tables. Stored tables are replaced whole or by year, without disturbing their readers."""
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Sequence
+import time
+import uuid
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -48,61 +53,63 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Creates or fully replaces the table at ``path``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replaces only the partitions present in ``df``; other partitions stay as stored.
-
-    New files are staged by the job and swapped in per partition at commit, so a
-    job stopped before commit leaves the old rows in place.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-def read_table(spark: SparkSession, path: str, optional: bool = False) -> DataFrame | None:
-    """Scans a stored table. A missing optional table gives None; a missing required one raises."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        if optional:
-            return None
-        raise
-
-
 # Version of the stored-table layout and rules; stored tables written under another version are rebuilt.
-STORAGE_VERSION = "1"
-
+STORAGE_VERSION = "2"
+RECORD = "part int, folder string, columns string, stamp string, whole boolean, at long"
 
-def source_stamp(folder: str, names: Sequence[str]) -> str:
-    """What a stored table was built from: the storage version and each local raw file's size and time."""
-    parts = [STORAGE_VERSION]
-    for name in names:
-        key = _stamp(f"{folder.rstrip('/')}/{name}.parquet")
-        parts.append(f"{name}:{key[1]}:{key[2]}" if key else f"{name}:?")
-    return "|".join(parts)
 
+def store(spark: SparkSession, path: str, parts: Mapping[int | None, DataFrame], stamps: Mapping[int, str] | None = None, whole: bool = True) -> DataFrame:
+    """Stores the parts of a table (by year, or a single one under None) and returns the table read back.
 
-def write_stamp(spark: SparkSession, table: str, stamp: str) -> None:
-    """Records the stamp of a table just written (beside it, as a one-row table)."""
-    spark.createDataFrame([(stamp,)], "stamp string").coalesce(1).write.mode("overwrite").json(f"{table}._stamp")
-
-
-def stamp_matches(spark: SparkSession, table: str, stamp: str) -> bool:
-    """True when the stored table exists and was built from the same inputs by the same storage version."""
+    Rows always go to new folders. A small record then names the folder of each part, and readers follow the
+    latest records, so a job that stops early changes nothing, jobs that overlap each leave a complete table, and results
+    that are still being read keep their files. ``whole`` starts the table anew; otherwise the other parts stay.
+    Folders that no record points to any more can be removed when no job reads them.
+    """
+    rows = []
+    for part, df in parts.items():
+        folder = f"{path}/rows/{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        rows.append((part, folder, df.schema.json(), (stamps or {}).get(part), whole))
+    at = time.time_ns()
+    records = spark.createDataFrame([(*r, at) for r in rows], RECORD)
+    records.coalesce(1).write.json(f"{path}/records/{at}-{uuid.uuid4().hex}")
+    return read_stored(spark, path)
+
+
+def current_parts(spark: SparkSession, path: str) -> dict[int | None, Row]:
+    """The latest record of each part of a stored table; none when it was never stored."""
     try:
-        rows = spark.read.schema("stamp string").json(f"{table}._stamp").collect()
-        spark.read.parquet(table).schema
-    except AnalysisException:
-        return False
-    return len(rows) == 1 and rows[0]["stamp"] == stamp and "?" not in stamp
+        records = spark.read.schema(RECORD).json(f"{path}/records/*").orderBy("at", "folder").collect()
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return {}
+    begun = max((r["at"] for r in records if r["whole"]), default=0)
+    last = [r for r in records if r["at"] == begun and r["whole"]]
+    # Of two jobs that start the table anew in the same instant, all parts of each are complete.
+    return {r["part"]: r for r in [*last, *(r for r in records if r["at"] > begun)]}
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table at ``path``, its parts in order."""
+    parts = current_parts(spark, path)
+    if not parts:
+        raise FileNotFoundError(f"nothing is stored at {path}")
+    tables = [spark.read.schema(StructType.fromJson(json.loads(r["columns"]))).parquet(r["folder"]) for _, r in sorted(parts.items(), key=lambda p: p[0] or 0)]
+    return reduce(DataFrame.unionByName, tables)
+
+
+def source_stamps(spark: SparkSession, folder: str, names: Mapping[int, Sequence[str]]) -> dict[int, str]:
+    """For each part, what it is built from: the storage version, and the size and time of its raw tables' files on any storage."""
+    paths = {n: f"{folder.rstrip('/')}/{n}.parquet" for own in names.values() for n in own}
+    seen = {}
+    for name, path in paths.items():
+        files = spark.read.format("binaryFile").load(path).agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime").cast("double"))
+        seen[name] = ":".join(map(str, files.first()))
+    return {part: "|".join([STORAGE_VERSION, *(f"{n}:{seen[n]}" for n in own)]) for part, own in names.items()}
+
+
+def is_current(spark: SparkSession, path: str, stamps: Mapping[int, str]) -> bool:
+    """True when the stored table has exactly these parts, built from the same inputs by the same storage version."""
+    return {p: r["stamp"] for p, r in current_parts(spark, path).items()} == dict(stamps)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from wavelens.functions.sqltext import ident
 from wavelens.functions.text import MISSING_TOKENS, null_missing_sql, parse_decimal_sql, stored_column_name
 from wavelens.plans.waves import DEFAULT_WAVES, WaveSpec, wave_by_year
-from wavelens.sources.tables import read_source, write_table
+from wavelens.sources.tables import read_source, store
 from wavelens.session import table_path
 
 LONG_COLUMNS = ("respondent",)
@@ -95,8 +95,7 @@ def store_wave(spark: SparkSession, raw_dir: str, year: int) -> DataFrame:
     """Writes ``survey_{year}_responses`` (replacing it) and returns the stored table."""
     spec = wave_by_year(year)
     path = table_path(spark, raw_dir, spec.stored_table)
-    write_table(loaded_wave(spark, raw_dir, spec), path)
-    return spark.read.parquet(path)
+    return store(spark, path, {None: loaded_wave(spark, raw_dir, spec)})
 
 
 def load_responses_2017(spark: SparkSession, raw_dir: str) -> DataFrame:

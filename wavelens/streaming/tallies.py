@@ -13,7 +13,6 @@ of countries or calendar hours, not with the number of responses.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +26,11 @@ from wavelens.sources.tables import read_source
 from wavelens.sources.waves import load_responses
 from wavelens.streaming.sinks import changelog_writer, latest_rows
 
-SUBMITTED_FORMAT = "yyyy-MM-dd HH:mm:ss"
+SUBMITTED_FORMAT = "yyyy-MM-dd HH:mm:ssX"
 SUBMITTED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def wave_stream(spark: SparkSession, raw_dir: str, spec: WaveSpec, files_per_batch: int = 1) -> DataFrame:
+def wave_stream(spark: SparkSession, raw_dir: str, spec: WaveSpec, files_per_batch: int = 1000) -> DataFrame:
     """The raw export of one wave as a stream of typed rows.
 
     The wave is ``{raw_dir}/{table}.parquet``: either one file (picked out of the
@@ -40,8 +39,9 @@ def wave_stream(spark: SparkSession, raw_dir: str, spec: WaveSpec, files_per_bat
     schema = read_source(spark, raw_dir, spec.raw_table).schema
     path = f"{raw_dir.rstrip('/')}/{spec.raw_table}.parquet"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.isdir(local):
+    # The file source reads folders; a wave that is a single file is picked out of its folder by name.
+    files = read_source(spark, raw_dir, spec.raw_table).inputFiles()
+    if not (len(files) == 1 and files[0].endswith(f"/{spec.raw_table}.parquet")):
         raw = reader.parquet(path)
     else:
         raw = reader.option("pathGlobFilter", f"{spec.raw_table}.parquet").parquet(raw_dir)
@@ -61,7 +61,7 @@ def tally_rows(loaded: DataFrame, spec: WaveSpec) -> DataFrame:
 def submission_rows(loaded: DataFrame, spec: WaveSpec) -> DataFrame:
     """(year, submitted) per row with a well-formed UTC submission time; other rows are skipped."""
     ts = F.when(
-        F.col("submitted_at").rlike(SUBMITTED_PATTERN), F.try_to_timestamp("submitted_at", F.lit(SUBMITTED_FORMAT))
+        F.col("submitted_at").rlike(SUBMITTED_PATTERN), F.try_to_timestamp(F.concat("submitted_at", F.lit("Z")), F.lit(SUBMITTED_FORMAT))
     )
     return loaded.select(F.lit(spec.year).cast("int").alias("year"), ts.alias("submitted")).where(
         F.col("submitted").isNotNull()
