@@ -44,6 +44,7 @@ from wavelens.plans.quality import (
     validate_raw_waves,
 )
 from wavelens.plans.registry import export_analysis_delimited, run_named_analysis
+from wavelens.plans.submissions import submission_lag_by_wave
 from wavelens.sources.questions import load_question_dictionaries
 from wavelens.streaming.tallies import hourly_submission_windows, streaming_wave_tally
 from wavelens.plans import analyses
@@ -61,7 +62,7 @@ __all__ = [
     "fact_title_flags", "header_name_mapping", "list_stored_archives", "load_question_dictionaries",
     "load_responses_2017", "load_responses_2018", "load_responses_2019", "metadata", "page_query_parameters",
     "plan_wave_downloads", "profile_waves", "refresh_wave_profile", "replace_fact_wave", "run_named_analysis",
-    "salary_by_pay_period", "select_archive_members", "usd_salary_labels", "validate_raw_waves", "wave_load_status",
+    "salary_by_pay_period", "select_archive_members", "submission_lag_by_wave", "usd_salary_labels", "validate_raw_waves", "wave_load_status",
 ]
 
 

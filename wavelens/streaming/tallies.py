@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelens.functions.recode import flag_any_of_sql
@@ -58,12 +58,15 @@ def tally_rows(loaded: DataFrame, spec: WaveSpec) -> DataFrame:
     )
 
 
+def submission_time() -> Column:
+    """The UTC time in ``submitted_at``; null where it is missing or malformed."""
+    text = F.when(F.col("submitted_at").rlike(SUBMITTED_PATTERN), F.concat("submitted_at", F.lit("Z")))
+    return F.try_to_timestamp(text, F.lit(SUBMITTED_FORMAT))
+
+
 def submission_rows(loaded: DataFrame, spec: WaveSpec) -> DataFrame:
     """(year, submitted) per row with a well-formed UTC submission time; other rows are skipped."""
-    ts = F.when(
-        F.col("submitted_at").rlike(SUBMITTED_PATTERN), F.try_to_timestamp(F.concat("submitted_at", F.lit("Z")), F.lit(SUBMITTED_FORMAT))
-    )
-    return loaded.select(F.lit(spec.year).cast("int").alias("year"), ts.alias("submitted")).where(
+    return loaded.select(F.lit(spec.year).cast("int").alias("year"), submission_time().alias("submitted")).where(
         F.col("submitted").isNotNull()
     )
 
