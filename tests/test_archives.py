@@ -6,7 +6,9 @@ import os
 import tempfile
 import zipfile
 
+from wavelens.session import table_path
 from wavelens.sources.archives import archive_members, load_archives, read_archive_files, select_members, stored_archives
+from wavelens.sources.tables import read_stored
 
 
 def _zip(path, members):
@@ -50,10 +52,23 @@ def test_load_archive(spark):
     }
     result = {r.table_name: (r.rows, r.columns) for r in load_archives(spark, files, folder).collect()}
     assert result == {"survey_2017_responses": (2, 4), "survey_2017_questions": (4, 4)}
-    from wavelens.session import table_path
-    from wavelens.sources.tables import read_stored
-
     rows = read_stored(spark, table_path(spark, folder, "archives/survey_2017_responses")).orderBy("respondent").collect()
     assert [tuple(r) for r in rows] == [(1, "Łodz", 'a, b\nc "d"', 85000.0), (2, None, None, 62.5)]
     q = read_stored(spark, table_path(spark, folder, "archives/survey_2017_questions")).orderBy("ordinal").collect()
     assert [(r.ordinal, r.column_name, r.question_text) for r in q][:2] == [(0, "respondent", "Id, random"), (1, "country", "Where")]
+
+
+def test_each_kind_comes_from_the_latest_archive_that_has_it(spark):
+    # Made-up exports of a year without a specification: the newer archive has no dictionary.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    long_remark = "x" * 200_000
+    older = [("survey_results_schema.csv", "Column,QuestionText\nRespondent,Id\n"), ("survey_results_public.csv", "Respondent,Pay\n1,2\n")]
+    newer = [("survey_results_public.csv", f"Respondent,Pay,Remark,\n1,2.5,NA,\n\n2,,{long_remark},x\n3\n")]
+    for name, members, modified in (("survey_z_2021.zip", older, 1_000_000), ("survey_a_2021.zip", newer, 2_000_000)):
+        _zip(os.path.join(folder, name), members)
+        os.utime(os.path.join(folder, name), (modified, modified))
+    result = {r.table_name: (r.path.rsplit("/", 1)[-1], r.rows, r.columns) for r in load_archives(spark, read_archive_files(spark, folder), folder).collect()}
+    assert result == {"survey_2021_responses": ("survey_a_2021.zip", 3, 4), "survey_2021_questions": ("survey_z_2021.zip", 1, 4)}
+    rows = read_stored(spark, table_path(spark, folder, "archives/survey_2021_responses"))
+    assert rows.dtypes == [("respondent", "bigint"), ("pay", "double"), ("remark", "string"), ("col_3_unnamed", "string")]
+    assert sorted(map(tuple, rows.collect())) == [(1, 2.5, None, None), (2, None, long_remark, "x"), (3, None, None, None)]

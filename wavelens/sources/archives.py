@@ -1,29 +1,26 @@
 """Stored survey archives: which files are archives, which members to load, and loading them.
 
 An archive is ``survey_{id}_{year}.zip``. Zip files do not split, so each
-archive is one task: its chosen members are streamed out, transcoded from
-ISO-8859-2 to UTF-8 and cut at record boundaries into parts written to a
-staging folder in the warehouse. Spark then reads the parts in parallel with
-its CSV reader, and the load jobs type and store them.
+archive is read by one task, which streams its chosen members through the
+ISO-8859-2 decoder and a CSV reader. The records go to Parquet, from where the
+load jobs type and store them in parallel.
 """
 
 from __future__ import annotations
 
 import csv
 import io
-import os
-import shutil
 import uuid
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wavelens.plans.waves import DEFAULT_WAVES, WaveSpec
-from wavelens.session import checkpoint_root, table_path, warehouse_root
+from wavelens.session import checkpoint_root, table_path
+from wavelens.sources.inferred import load_inferred
 from wavelens.sources.questions import dictionaries
 from wavelens.sources.tables import store
 from wavelens.sources.waves import load_responses
@@ -40,7 +37,8 @@ ALLOWED_MEMBERS = (
 )
 
 ARCHIVE_ENCODING = "iso8859_2"
-PART_BYTES = 64 * 1024 * 1024
+# Characters of text handed to Spark at a time while a member is read.
+BATCH_CHARACTERS = 8 * 1024 * 1024
 
 
 def file_name(path: F.Column | str) -> F.Column:
@@ -84,82 +82,60 @@ def select_members(archives: DataFrame, members: DataFrame, templates: Sequence[
     )
 
 
-# Extraction: one task per archive.
+def latest_members(chosen: DataFrame, archives: DataFrame) -> DataFrame:
+    """For each year and kind, the chosen member of the most recently modified archive that has one (ties: greatest path).
 
-EXTRACT_SCHEMA = (
-    "path string, year int, kind string, member_name string, part string, "
-    "ordinal int, column string, question_text string"
-)
+    ``archives`` gives ``path`` and ``modificationTime``.
+    """
+    newest = Window.partitionBy("year", "kind").orderBy(F.col("modificationTime").desc(), F.col("path").desc())
+    dated = chosen.where("chosen").join(archives.select("path", "modificationTime"), "path")
+    return dated.withColumn("_r", F.row_number().over(newest)).where("_r = 1").select("path", "year", "kind", "member_name", "position")
+
+
+RECORD_SCHEMA = "path string, year int, kind string, record bigint, fields array<string>"
 
 
-def _record_cuts(data: bytes, target: int) -> list[int]:
-    """Offsets just after newlines that end a CSV record (outside quotes), about ``target`` bytes apart."""
-    buf = np.frombuffer(data, dtype=np.uint8)
-    quotes = np.cumsum(buf == ord('"'))
-    newlines = np.flatnonzero(buf == ord("\n"))
-    ends = newlines[(quotes[newlines] % 2) == 0] + 1
-    cuts, last = [], 0
-    for e in ends:
-        if e - last >= target:
-            cuts.append(int(e))
-            last = int(e)
-    return cuts
-
-
-def _write_parts(text: bytes, staging: str, stem: str, target: int) -> list[str]:
-    """Writes UTF-8 CSV parts, each starting with the header record."""
-    header_end = _record_cuts(text, 1)
-    head = text[: header_end[0]] if header_end else text
-    body = text[len(head):]
-    cuts = [0] + _record_cuts(body, target) + [len(body)]
-    paths = []
-    for i in range(len(cuts) - 1):
-        if cuts[i + 1] <= cuts[i] and i > 0:
-            continue
-        p = os.path.join(staging, f"{stem}-part{i:05d}.csv")
-        with open(p, "wb") as fh:
-            fh.write(head)
-            fh.write(body[cuts[i] : cuts[i + 1]])
-        paths.append(p)
-    return paths
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def extract_members(staging: str, part_bytes: int = PART_BYTES):
-    """A ``mapInPandas`` function: chosen members of each archive row to staged parts and dictionary rows."""
+def read_members(wanted: Mapping[str, Sequence[tuple[int, int, str]]]):
+    """A ``mapInPandas`` function: the CSV records of the wanted (position, year, kind) members of each archive.
+
+    Record 0 is the header; blank lines are skipped. Besides the archive's bytes, a task holds one batch of records.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(2**31 - 1)
         for batch in batches:
-            out = []
-            for row in batch.itertuples(index=False):
-                chosen = dict(zip(row.member_names, row.kinds))
-                with zipfile.ZipFile(io.BytesIO(row.content)) as zf:
-                    for info in zf.infolist():
-                        kind = chosen.get(info.filename)
-                        if kind is None:
-                            continue
-                        text = zf.read(info).decode(ARCHIVE_ENCODING).encode("utf-8")
-                        if kind == "questions":
-                            reader = csv.reader(io.StringIO(text.decode("utf-8"), newline=""))
-                            next(reader, None)
-                            for i, rec in enumerate(reader):
-                                rec = (rec + [None, None])[:2]
-                                out.append((row.path, row.year, kind, info.filename, None, i, rec[0], rec[1]))
-                        else:
-                            stem = f"{row.year}-{uuid.uuid4().hex}"
-                            for p in _write_parts(text, _local(staging), stem, part_bytes):
-                                out.append((row.path, row.year, kind, info.filename, p, None, None, None))
-            yield pd.DataFrame(
-                out,
-                columns=["path", "year", "kind", "member_name", "part", "ordinal", "column", "question_text"],
-            ).astype({"year": "int32"}).astype({"ordinal": "Int32"})
+            for path, content in zip(batch["path"], batch["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    for position, year, kind in wanted[path]:
+                        with archive.open(archive.infolist()[position]) as member:
+                            text = io.TextIOWrapper(member, encoding=ARCHIVE_ENCODING, newline="")
+                            for first, records in _record_batches(filter(None, csv.reader(text))):
+                                yield pd.DataFrame(
+                                    {"path": path, "year": year, "kind": kind, "record": range(first, first + len(records)), "fields": records}
+                                )
 
     return run
 
 
+def _record_batches(records: Iterator[list[str]]) -> Iterator[tuple[int, list[list[str]]]]:
+    """(number of the first record, records) in batches of about BATCH_CHARACTERS."""
+    first, held, size = 0, [], 0
+    for record in records:
+        held.append(record)
+        size += sum(map(len, record)) + len(record)
+        if size >= BATCH_CHARACTERS:
+            yield first, held
+            first, held, size = first + len(held), [], 0
+    if held:
+        yield first, held
+
+
+def _unique_headers(headers: Sequence[str]) -> list[str]:
+    """Repeated headers (in any case) get their position appended, so that each names one column."""
+    lower = [h.lower() for h in headers]
+    return [f"{h}{i}" if lower.count(h.lower()) > 1 and h.strip() else h or f"Unnamed: {i}" for i, h in enumerate(headers)]
+
+
 MEMBER_SCHEMA = "path string, position int, member_name string, compressed_length bigint, uncompressed_length bigint"
 
 
@@ -185,21 +161,6 @@ def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
 
 
-def _spec_for(year: int, waves: tuple[WaveSpec, ...]) -> WaveSpec:
-    for w in waves:
-        if w.year == year:
-            return w
-    return WaveSpec(
-        year=year,
-        raw_table=f"survey_{year}_responses",
-        double_columns=(),
-        sources={},
-        strip_title_spaces=False,
-        experience_bands={},
-        education_rules=(),
-    )
-
-
 def load_archives(
     spark: SparkSession,
     archive_files: DataFrame,
@@ -207,52 +168,42 @@ def load_archives(
     members: DataFrame | None = None,
     waves: tuple[WaveSpec, ...] = DEFAULT_WAVES,
 ) -> DataFrame:
-    """Loads every stored archive into ``survey_{year}_responses`` and ``survey_{year}_questions`` tables.
+    """Loads the stored archives into one ``survey_{year}_responses`` and one ``survey_{year}_questions`` table per year.
 
     ``archive_files`` is a ``binaryFile`` scan (path, modificationTime,
     content) of the archive folder; ``members`` lists each archive's members
-    and is read from the archives when not given. When a year has several
-    archives, the most recently modified one is loaded. Returns one row per
-    written table.
+    and is read from the archives when not given. When several archives of a year
+    have a member of one kind, that of the most recently modified archive is loaded.
+    Years without a specification in ``waves`` get inferred types. Fields beyond the header are ignored and
+    absent ones are missing. The tables are stored under ``archives/``, apart from those of the normal load.
+    Returns one row per written table.
     """
     if members is None:
         members = archive_members(archive_files)
-    newest = Window.partitionBy("year").orderBy(F.col("modificationTime").desc(), F.col("path").desc())
-    accepted = (
-        stored_archives(archive_files.select("path", "modificationTime"))
-        .join(archive_files.select("path", "modificationTime"), "path")
-        .withColumn("_r", F.row_number().over(newest))
-        .where("_r = 1")
-        .select("path", "survey_id", "year")
-    )
-    chosen = select_members(accepted, members).where("chosen")
-    plan = chosen.groupBy("path", "year").agg(
-        F.collect_list("member_name").alias("member_names"), F.collect_list("kind").alias("kinds")
-    )
-    work = archive_files.select("path", "content").join(plan, "path")
-    staging = f"{warehouse_root(spark)}/_staging/{uuid.uuid4().hex}"
-    os.makedirs(_local(staging), exist_ok=True)
-    checkpoint_root(spark)
-    # Extraction writes files, so it runs once: the checkpoint keeps its output for every later step.
-    extracted = work.mapInPandas(extract_members(staging), EXTRACT_SCHEMA).checkpoint()
-
+    files = archive_files.select("path", "modificationTime")
+    chosen = select_members(stored_archives(files), members)
+    # At most two members a year, so the list of them is small and the archives need no join.
+    wanted: dict[str, list[tuple[int, int, str]]] = {}
+    for r in latest_members(chosen, files).collect():
+        wanted.setdefault(r["path"], []).append((r["position"], r["year"], r["kind"]))
+    folder = f"{checkpoint_root(spark)}/archive-records/{uuid.uuid4().hex}"
+    records = archive_files.where(F.col("path").isin(*wanted)).select("path", "content").mapInPandas(read_members(wanted), RECORD_SCHEMA)
+    records.write.partitionBy("kind", "year").parquet(folder)
+    records = spark.read.schema(RECORD_SCHEMA).parquet(folder)
+
+    specs = {w.year: w for w in waves}
     results = []
-    parts = extracted.where(F.col("kind") == "responses").select("year", "part").collect()
-    by_year: dict[int, list[str]] = {}
-    for r in parts:
-        by_year.setdefault(r["year"], []).append(r["part"])
-    for year, paths in sorted(by_year.items()):
-        raw = spark.read.csv(paths, header=True, multiLine=True, escape='"', inferSchema=False)
-        loaded = load_responses(raw, _spec_for(year, waves), from_csv=True)
-        path = table_path(spark, namespace_dir, f"archives/survey_{year}_responses")
-        stored = store(spark, path, {None: loaded})
-        results.append((f"survey_{year}_responses", year, "responses", stored.count(), len(stored.columns)))
-
-    questions = dictionaries(extracted.where(F.col("kind") == "questions"))
-    for r in questions.select("year").distinct().collect():
-        year = r["year"]
-        path = table_path(spark, namespace_dir, f"archives/survey_{year}_questions")
-        stored = store(spark, path, {None: questions.where(F.col("year") == year)})
-        results.append((f"survey_{year}_questions", year, "questions", stored.count(), len(stored.columns)))
-    shutil.rmtree(_local(staging), ignore_errors=True)
-    return spark.createDataFrame(results, "table_name string, year int, kind string, rows bigint, columns int")
+    for head in records.where("record = 0").orderBy("year", F.desc("kind")).collect():
+        year, kind = head["year"], head["kind"]
+        rows = records.where((F.col("kind") == kind) & (F.col("year") == year) & (F.col("record") > 0))
+        if kind == "questions":
+            loaded = dictionaries(
+                rows.select("year", (F.col("record") - 1).alias("ordinal"), F.get("fields", F.lit(0)).alias("column"), F.get("fields", F.lit(1)).alias("question_text"))
+            )
+        else:
+            raw = rows.select(*[F.get("fields", F.lit(i)).alias(h) for i, h in enumerate(_unique_headers(head["fields"]))])
+            loaded = load_responses(raw, specs[year]) if year in specs else load_inferred(raw)
+        name = f"survey_{year}_{kind}"
+        stored = store(spark, table_path(spark, namespace_dir, f"archives/{name}"), {None: loaded})
+        results.append((name, year, kind, head["path"], stored.count(), len(stored.columns)))
+    return spark.createDataFrame(results, "table_name string, year int, kind string, path string, rows bigint, columns int")
