@@ -7,7 +7,7 @@ import random
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from wavelens.plans.models import salary_model, title_classifier
+from wavelens.plans.models import _multi, salary_model, title_classifier
 from wavelens.plans.waves import FACT_SCHEMA
 
 
@@ -28,6 +28,12 @@ def synthetic_fact(spark, n=3000):
     return spark.createDataFrame(rows, schema)
 
 
+def test_every_token_is_kept(spark):
+    data = spark.createDataFrame([(["SQL", "R"],), (["SQL"],), (["Rare"],), ([],)], "_langs array<string>")
+    (stage,) = _multi(data, ["langs"])
+    assert set(stage.fit(data).vocabulary) == {"SQL", "R", "Rare"}
+
+
 def test_classifier_held_out(spark):
     scored = title_classifier(synthetic_fact(spark))
     held = scored.where("held_out").withColumn("label", F.col("has_analytics_title").cast("double"))

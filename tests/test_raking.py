@@ -40,3 +40,13 @@ def test_margins_match(spark):
     assert by_e[(1, "x")] / tot[1] == pytest.approx(0.5, rel=1e-6)
     assert by_c[(2, "C")] / tot[2] == pytest.approx(0.1 / 0.9, rel=1e-6)
     assert by_e[(2, "y")] / tot[2] == pytest.approx(0.5, rel=1e-6)
+
+
+def test_reports_a_fit_that_cannot_converge(spark):
+    # Everybody in A answers x and everybody in B answers y, so the two margins contradict each other in year 1 only.
+    df = spark.createDataFrame([(y, c, e) for y in (1, 2) for c, e in (("A", "x"), ("B", "y"))], "year int, country string, employment_status string")
+    shares = [(y, "country", c, 0.5) for y in (1, 2) for c in ("A", "B")]
+    shares += [(1, "employment_status", "x", 0.3), (1, "employment_status", "y", 0.7), (2, "employment_status", "x", 0.5), (2, "employment_status", "y", 0.5)]
+    targets = spark.createDataFrame(shares, "year int, dimension string, category string, share double")
+    rows = raking_weights(df, targets, ["year"], ["country", "employment_status"]).collect()
+    assert {(r.year, r.converged) for r in rows} == {(1, False), (2, True)}

@@ -6,12 +6,14 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from wavelens.plans.fact import fact_from_raw
 from wavelens.plans.waves import WAVE_2019
 from wavelens.sources.waves import loaded_wave
 from wavelens.streaming.ingest import CSV_OPTIONS, ingest_landed_files, ingested_table
+from wavelens.streaming.sinks import latest_rows, update_changelog
 from wavelens.streaming.tallies import hourly_submission_windows, streaming_wave_tally
 
 
@@ -27,6 +29,35 @@ def test_tally_matches_batch_and_survives_restart(spark, sf0001):
     assert again == batch
 
 
+def _counts(spark, source):
+    rows = spark.readStream.schema("k string").json(source)
+    return rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+
+
+@pytest.mark.parametrize("lost", ["changes", "checkpoint"])
+def test_stream_stops_when_half_of_its_state_is_lost(spark, lost):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, folder = f"{root}/source", f"{root}/tally"
+    spark.createDataFrame([("a",), ("a",)], "k string").write.json(source)
+    update_changelog(_counts(spark, source), folder)
+    assert latest_rows(spark, folder, ["k"], "k string, n bigint").collect() == [("a", 2)]
+    os.rename(f"{folder}/{lost}", f"{root}/elsewhere")
+    with pytest.raises(RuntimeError, match=lost):
+        update_changelog(_counts(spark, source), folder)
+
+
+def test_stream_without_input_can_start_later(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, folder = f"{root}/source", f"{root}/tally"
+    os.makedirs(source)
+    for _ in range(2):
+        update_changelog(_counts(spark, source), folder)
+        assert latest_rows(spark, folder, ["k"], "k string, n bigint").collect() == []
+    spark.createDataFrame([("a",)], "k string").write.mode("append").json(source)
+    update_changelog(_counts(spark, source), folder)
+    assert latest_rows(spark, folder, ["k"], "k string, n bigint").collect() == [("a", 1)]
+
+
 def test_hourly_windows_match_batch(spark, sf0001):
     got = {(r.year, r.window_start): r.responses for r in hourly_submission_windows(spark, sf0001).collect()}
     fact_rows = 0

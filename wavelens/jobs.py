@@ -44,7 +44,9 @@ from wavelens.plans.quality import (
     validate_raw_waves,
 )
 from wavelens.plans.registry import export_analysis_delimited, run_named_analysis
+from wavelens.plans.resubmissions import clean_fact_responses
 from wavelens.plans.submissions import submission_lag_by_wave
+from wavelens.sources.inferred import load_unspecified_waves
 from wavelens.sources.questions import load_question_dictionaries
 from wavelens.streaming.tallies import hourly_submission_windows, streaming_wave_tally
 from wavelens.plans import analyses
@@ -56,11 +58,11 @@ from wavelens.sources.waves import load_responses_2017, load_responses_2018, loa
 # Jobs defined next to their plans are re-exported here, so every job has one import path.
 __all__ = [
     "analytics_title_classifier", "hourly_submission_windows", "salary_estimate_model", "streaming_wave_tally",
-    "approx_profile_distinct", "build_fact_responses", "chart_axis_limits", "chart_education_lines",
+    "approx_profile_distinct", "build_fact_responses", "clean_fact_responses", "chart_axis_limits", "chart_education_lines",
     "chart_salary_lines", "chart_titles_stacked", "country_spelling_variants", "discover_survey_waves",
     "duplicate_responses", "export_analysis_delimited", "fact_education_levels", "fact_experience_bands",
     "fact_title_flags", "header_name_mapping", "list_stored_archives", "load_question_dictionaries",
-    "load_responses_2017", "load_responses_2018", "load_responses_2019", "metadata", "page_query_parameters",
+    "load_responses_2017", "load_responses_2018", "load_responses_2019", "load_unspecified_waves", "metadata", "page_query_parameters",
     "plan_wave_downloads", "profile_waves", "refresh_wave_profile", "replace_fact_wave", "run_named_analysis",
     "salary_by_pay_period", "select_archive_members", "submission_lag_by_wave", "usd_salary_labels", "validate_raw_waves", "wave_load_status",
 ]
@@ -76,6 +78,7 @@ def _over_fact(analysis):
     return job
 
 
+matched_salary_gap = _over_fact(analyses.matched_salary_gap)
 analytics_titles_per_year = _over_fact(analyses.analytics_titles_per_year)
 analytics_titles_by_education_level = _over_fact(analyses.analytics_titles_by_education_level)
 employment_status_per_year = _over_fact(analyses.employment_status_per_year)

@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 _NULL = "\u0000null"
 
@@ -26,8 +26,8 @@ def _key(v) -> str:
     return _NULL if v is None or (isinstance(v, float) and np.isnan(v)) else str(v)
 
 
-def fit_cells(cells: pd.DataFrame, targets: pd.DataFrame, dims: Sequence[str], max_passes: int, tolerance: float) -> np.ndarray:
-    """Per-respondent weights of the cells of one group; the group's weighted total stays its respondent count.
+def fit_cells(cells: pd.DataFrame, targets: pd.DataFrame, dims: Sequence[str], max_passes: int, tolerance: float) -> tuple[np.ndarray, bool]:
+    """Per-respondent weights of the cells of one group, and whether the fit converged; the group's weighted total stays its respondent count.
 
     Target shares are renormalized over the categories present in the group, so
     the margins are consistent and the fit converges; categories without a
@@ -58,8 +58,8 @@ def fit_cells(cells: pd.DataFrame, targets: pd.DataFrame, dims: Sequence[str], m
             w = w * factor[code]
             worst = max(worst, float(np.max(np.abs(factor - 1.0))) if len(factor) else 0.0)
         if worst < tolerance:
-            break
-    return w
+            return w, True
+    return w, False
 
 
 def rake_cells(
@@ -70,19 +70,22 @@ def rake_cells(
     max_passes: int = 100,
     tolerance: float = 1e-9,
 ) -> DataFrame:
-    """Adds ``weight`` to a cell table (groups, dims, ``n``) so weighted margins match the targets.
+    """Adds ``weight`` to a cell table (groups, dims, ``n``) so weighted margins match the targets, and ``converged``.
+
+    ``converged`` is false where a group's margins still moved by more than ``tolerance`` in the last pass,
+    as they do when no weights can meet all targets.
 
     ``targets``: groups, ``dimension``, ``category``, ``share``.
     """
     groups, dims = list(groups), list(dims)
     fields = [f for f in cells.schema.fields if f.name in groups + dims]
-    schema = StructType(fields + [StructField("weight", DoubleType())])
+    schema = StructType(fields + [StructField("weight", DoubleType()), StructField("converged", BooleanType())])
 
     def fit(cell_pdf: pd.DataFrame, target_pdf: pd.DataFrame) -> pd.DataFrame:
         if cell_pdf.empty:
             return pd.DataFrame(columns=[f.name for f in schema.fields])
         out = cell_pdf[groups + dims].copy()
-        out["weight"] = fit_cells(cell_pdf, target_pdf, dims, max_passes, tolerance)
+        out["weight"], out["converged"] = fit_cells(cell_pdf, target_pdf, dims, max_passes, tolerance)
         return out
 
     # Fresh column identities, so tables derived from the same source can be co-grouped.
@@ -99,10 +102,10 @@ def raking_weights(
     max_passes: int = 100,
     tolerance: float = 1e-9,
 ) -> DataFrame:
-    """Each respondent row with its raking weight."""
+    """Each respondent row with its raking weight, and whether its group's fit converged."""
     keys = list(groups) + list(dims)
     cells = respondents.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     raked = rake_cells(cells, targets, groups, dims, max_passes, tolerance)
-    raked = raked.select(*[F.col(c).alias(f"_r_{c}") for c in keys], "weight")
+    raked = raked.select(*[F.col(c).alias(f"_r_{c}") for c in keys], "weight", "converged")
     on = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in keys]
-    return respondents.join(raked, on, "left").select(*respondents.columns, "weight")
+    return respondents.join(raked, on, "left").select(*respondents.columns, "weight", "converged")

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Height of a chart's axis relative to its largest value.
+HEADROOM = 1.5
+
 
 def chart_series(df: DataFrame, xcol: str, series: Sequence[tuple[str, str]]) -> DataFrame:
     """Long format (x, series_index, series, value) of the chosen columns, in the given order."""
@@ -25,7 +28,7 @@ def stack_offsets(series: DataFrame) -> DataFrame:
     return series.withColumn("bottom", F.coalesce(F.sum("value").over(below), F.lit(0.0)).cast("double"))
 
 
-def series_bounds(series: DataFrame, stacked: bool, headroom: float = 1.5) -> DataFrame:
+def series_bounds(series: DataFrame, stacked: bool, headroom: float = HEADROOM) -> DataFrame:
     """One row (y_min, y_max): 0 to ``headroom`` times the largest stack height or value; NULL if all NULL."""
     if stacked:
         heights = series.groupBy("x").agg(F.sum("value").alias("h"))

@@ -7,7 +7,7 @@ use the chunked exact percentile operator, so no year is gathered into a task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavelens.functions.multiselect import pairs_of, token_set
@@ -25,23 +25,25 @@ US = "United States"
 
 def analytics_titles_per_year(fact: DataFrame) -> DataFrame:
     """Per year: respondents holding any, mixed or only analytics titles, as counts and percentages."""
-    c = cohort_counts(
-        fact,
-        ["year"],
-        {"analytics_titles": analytics(), "analytics_titles_only": F.col("has_analytics_title_only")},
-        total="total_respondents",
-    )
+    return cohort_counts(fact, ["year"], title_cohorts(), total="total_respondents").select("year", *title_shares())
+
+
+def title_cohorts() -> dict[str, Column]:
+    return {"analytics_titles": analytics(), "analytics_titles_only": F.col("has_analytics_title_only")}
+
+
+def title_shares() -> list[Column]:
+    """Counts and percentages from the counts of :func:`title_cohorts`."""
     mixed = F.col("analytics_titles") - F.col("analytics_titles_only")
-    return c.select(
-        "year",
-        "total_respondents",
-        "analytics_titles",
+    return [
+        F.col("total_respondents"),
+        F.col("analytics_titles"),
         mixed.alias("analytics_and_other_titles"),
-        "analytics_titles_only",
+        F.col("analytics_titles_only"),
         percent("analytics_titles", "total_respondents").alias("percent_analytics_titles"),
         percent(mixed, "total_respondents").alias("percent_analytics_and_other_titles"),
         percent("analytics_titles_only", "total_respondents").alias("percent_analytics_titles_only"),
-    )
+    ]
 
 
 def analytics_salary_per_year(fact: DataFrame, country: str = US) -> DataFrame:
@@ -56,21 +58,50 @@ def analytics_salary_per_year(fact: DataFrame, country: str = US) -> DataFrame:
 
 def analytics_titles_by_education_level(fact: DataFrame) -> DataFrame:
     """Per year: share of each cohort holding a master's or advanced degree (fractions)."""
-    c = cohort_counts(
-        fact,
-        ["year"],
-        {
-            "a_adv": analytics() & advanced_degree(),
-            "a_all": analytics(),
-            "o_adv": ~analytics() & advanced_degree(),
-            "o_all": ~analytics(),
-        },
-    )
-    return c.select(
-        "year",
+    return cohort_counts(fact, ["year"], education_cohorts()).select("year", *education_shares())
+
+
+def education_cohorts() -> dict[str, Column]:
+    return {
+        "a_adv": analytics() & advanced_degree(),
+        "a_all": analytics(),
+        "o_adv": ~analytics() & advanced_degree(),
+        "o_all": ~analytics(),
+    }
+
+
+def education_shares() -> list[Column]:
+    """Shares from the counts of :func:`education_cohorts`."""
+    return [
         ratio("a_adv", "a_all").alias("percent_analytics_with_advanced_degrees"),
         ratio("o_adv", "o_all").alias("percent_without_analytics_with_advanced_degrees"),
+    ]
+
+
+def matched_salary_gap(fact: DataFrame) -> DataFrame:
+    """Per year: how much more respondents with analytics titles earn, raw and among comparable respondents.
+
+    The matched gap compares medians within cells of equal country, experience and education that hold both
+    cohorts, and averages them weighted by the respondents with analytics titles.
+    """
+    cell = ["year", "country", "years_professional_experience", "education_level"]
+    paid = fact.where(F.col("annual_salary_usd").isNotNull()).select(*cell, "has_analytics_title", "annual_salary_usd")
+
+    def gaps(keys: list[str]) -> DataFrame:
+        medians = discrete_percentiles(paid, [*keys, "has_analytics_title"], "annual_salary_usd", MEDIAN, count_name="n")
+        return medians.groupBy(*keys).agg(
+            (F.max(F.when(analytics(), F.col("median"))) - F.max(F.when(~analytics(), F.col("median")))).alias("gap"),
+            F.sum(F.when(analytics(), F.col("n")).otherwise(0)).alias("n"),
+        )
+
+    counts = F.col("gap").isNotNull()
+    matched = gaps(cell).groupBy("year").agg(
+        (F.sum(F.col("gap") * F.col("n")) / F.sum(F.when(counts, F.col("n")))).alias("matched_gap"),
+        F.count_if(counts).alias("cells"),
+        F.sum(F.when(counts, F.col("n")).otherwise(0)).alias("matched"),
+        F.sum(F.when(~counts, F.col("n")).otherwise(0)).alias("unmatched"),
     )
+    return gaps(["year"]).select("year", F.col("gap").alias("raw_gap")).join(matched, "year")
 
 
 def employment_status_per_year(fact: DataFrame) -> DataFrame:
@@ -285,7 +316,8 @@ def language_share_change(fact: DataFrame) -> DataFrame:
     by_year = Window.partitionBy("year")
     reporting = F.max(F.when(F.col("kind") == REPORTING_MARKER, F.col("n"))).over(by_year)
     shares = c.withColumn("share", ratio(F.col("n"), F.coalesce(reporting, F.lit(0))))
-    years = shares.where(F.col("kind") == ROW_MARKER).select("year")
+    # The years alone are read without any answer column.
+    years = fact.select("year").distinct()
     prev = years.select("year", F.lag("year").over(Window.orderBy("year")).alias("prev_year"))
     cur = shares.where(F.col("kind") == TOKEN).select("year", "language", "share")
     before = cur.select(F.col("year").alias("prev_year"), "language", F.col("share").alias("previous_share"))

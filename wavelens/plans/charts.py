@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelens.functions.numeric import usd_label
-from wavelens.operators.series import chart_series, series_bounds, stack_offsets
+from wavelens.operators.cohorts import cohort_counts
+from wavelens.operators.series import HEADROOM, chart_series, series_bounds, stack_offsets
 from wavelens.plans import analyses
 from wavelens.plans.fact import fact_from_raw
 
@@ -57,17 +58,16 @@ def chart_education_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def chart_axis_limits(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Vertical axis range of each chart: 0 to 1.5 times its largest bar or point."""
-    fact = fact_from_raw(spark, raw_dir)
-    parts = [
-        ("titles_stacked", titles_stacked(fact), True),
-        ("salary_lines", salary_lines(fact), False),
-        ("education_lines", education_lines(fact), False),
-    ]
-    out = None
-    for name, s, stacked in parts:
-        b = series_bounds(s, stacked).select(F.lit(name).alias("chart"), "y_min", "y_max")
-        out = b if out is None else out.unionByName(b)
-    return out
+    # Titles and education are counted in one pass over the waves, salaries in another.
+    cohorts = {**analyses.title_cohorts(), **analyses.education_cohorts()}
+    counts = cohort_counts(fact_from_raw(spark, raw_dir), ["year"], cohorts, total="total_respondents")
+    shares = counts.select(*analyses.title_shares(), *analyses.education_shares())
+    titles, education = ([F.col(c) for c, _ in series] for series in (TITLES_SERIES, EDUCATION_SERIES))
+    height = F.when(F.coalesce(*titles).isNotNull(), sum((F.coalesce(c, F.lit(0.0)) for c in titles), F.lit(0.0)))
+    tops = shares.agg(F.max(height).alias("titles"), F.max(F.greatest(*education)).alias("education"))
+    bars = [F.struct(F.lit(name).alias("chart"), F.lit(0.0).alias("y_min"), (F.col(c) * HEADROOM).alias("y_max")) for name, c in (("titles_stacked", "titles"), ("education_lines", "education"))]
+    salaries = series_bounds(salary_lines(fact_from_raw(spark, raw_dir, equals={"country": analyses.US})), stacked=False)
+    return tops.select(F.inline(F.array(*bars))).unionByName(salaries.withColumn("chart", F.lit("salary_lines")))
 
 
 def usd_salary_labels(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -37,13 +37,18 @@ def _categorical(cols: list[str]) -> list:
     return stages
 
 
-def _multi(cols: list[str]) -> list:
-    return [CountVectorizer(inputCol=f"_{c}", outputCol=f"{c}_vec", binary=True, minDF=2.0) for c in cols]
+def _multi(data: DataFrame, cols: list[str]) -> list:
+    """Indicators of every token in ``data``, those held by a single respondent included."""
+    tokens = data.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(f"_{c}").alias("t")) for c in cols])).alias("s"))
+    sizes = dict(tokens.select("s.c", F.explode("s.t").alias("t")).groupBy("c").agg(F.count_distinct("t")).collect())
+    return [CountVectorizer(inputCol=f"_{c}", outputCol=f"{c}_vec", binary=True, vocabSize=max(sizes.get(c, 0), 1)) for c in cols]
 
 
-def _features(fact: DataFrame, categorical: list[str], multi: list[str]) -> DataFrame:
-    return fact.select(
-        "*",
+def _features(fact: DataFrame, target: str, categorical: list[str], multi: list[str]) -> DataFrame:
+    return fact.withColumn("year_text", F.col("year").cast("string")).select(
+        "year",
+        "respondent",
+        target,
         *[F.coalesce(F.col(c), F.lit("(missing)")).alias(f"_{c}") for c in categorical],
         *[token_set(c).alias(f"_{c}") for c in multi],
     )
@@ -55,14 +60,14 @@ CLASSIFIER_MULTI = ["development_languages_used", "databases_used"]
 
 def title_classifier(fact: DataFrame) -> DataFrame:
     """Scores every fact row with the probability of holding an analytics title."""
-    data = _features(
-        fact.withColumn("year_text", F.col("year").cast("string")), CLASSIFIER_CATEGORICAL, CLASSIFIER_MULTI
-    ).withColumn("held_out", holdout_flag()).withColumn("label", F.col("has_analytics_title").cast("double"))
+    data = _features(fact, "has_analytics_title", CLASSIFIER_CATEGORICAL, CLASSIFIER_MULTI)
+    data = data.withColumn("held_out", holdout_flag()).withColumn("label", F.col("has_analytics_title").cast("double"))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    stages = _categorical(CLASSIFIER_CATEGORICAL) + _multi(CLASSIFIER_MULTI)
+    train = data.where(~F.col("held_out"))
+    stages = _categorical(CLASSIFIER_CATEGORICAL) + _multi(train, CLASSIFIER_MULTI)
     stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in CLASSIFIER_CATEGORICAL + CLASSIFIER_MULTI], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01))
-    model = Pipeline(stages=stages).fit(data.where(~F.col("held_out")))
+    model = Pipeline(stages=stages).fit(train)
     data.unpersist()
     scored = model.transform(data)
     return scored.select(
@@ -81,15 +86,13 @@ SALARY_MULTI = ["titles"]
 
 def salary_model(fact: DataFrame) -> DataFrame:
     """Estimates annual USD salary (fitted on log scale) for every fact row; fills the blanks."""
-    data = _features(
-        fact.withColumn("year_text", F.col("year").cast("string")), SALARY_CATEGORICAL, SALARY_MULTI
-    ).withColumn("held_out", holdout_flag())
+    data = _features(fact, "annual_salary_usd", SALARY_CATEGORICAL, SALARY_MULTI).withColumn("held_out", holdout_flag())
     data = data.withColumn("label", F.log1p(F.greatest(F.col("annual_salary_usd"), F.lit(0.0))))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    stages = _categorical(SALARY_CATEGORICAL) + _multi(SALARY_MULTI)
+    train = data.where(~F.col("held_out") & F.col("annual_salary_usd").isNotNull())
+    stages = _categorical(SALARY_CATEGORICAL) + _multi(train, SALARY_MULTI)
     stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in SALARY_CATEGORICAL + SALARY_MULTI], outputCol="features"))
     stages.append(LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0, maxIter=50))
-    train = data.where(~F.col("held_out") & F.col("annual_salary_usd").isNotNull())
     model = Pipeline(stages=stages).fit(train)
     data.unpersist()
     scored = model.transform(data)

@@ -31,6 +31,7 @@ FACT_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "salary_median_by_country": analyses.salary_median_by_country,
     "salary_median_by_experience_band": analyses.salary_median_by_experience_band,
     "salary_median_by_education_level": analyses.salary_median_by_education_level,
+    "matched_salary_gap": analyses.matched_salary_gap,
     "salary_quartiles_by_cohort": analyses.salary_quartiles_by_cohort,
     "approx_salary_quantiles": analyses.approx_salary_quantiles,
     "language_usage_per_year": analyses.language_usage_per_year,
@@ -45,6 +46,9 @@ FACT_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "multiselect_token_hygiene": analyses.multiselect_token_hygiene,
 }
 
+# Every analysis that can be run by name.
+ANALYSES = (*FACT_ANALYSES, "metadata")
+
 # Sort keys of the analyses that define a row order: (column, descending).
 ORDERED = {
     "students_with_analytics_titles_per_year": [("year", False)],
@@ -52,7 +56,7 @@ ORDERED = {
 }
 
 
-def _sort_columns(keys: list[tuple[str, bool]] | None) -> list | None:
+def sort_columns(keys: list[tuple[str, bool]] | None) -> list | None:
     if not keys:
         return None
     return [F.col(c).desc() if desc else F.col(c).asc() for c, desc in keys]
@@ -63,13 +67,13 @@ def run_analysis(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     if name == "metadata":
         return metadata(spark, raw_dir)
     if name not in FACT_ANALYSES:
-        raise KeyError(f"unknown analysis {name!r}; known: {sorted(FACT_ANALYSES) + ['metadata']}")
+        raise KeyError(f"unknown analysis {name!r}; known: {sorted(ANALYSES)}")
     return FACT_ANALYSES[name](stored_fact(spark, raw_dir))
 
 
-def run_named_analysis(spark: SparkSession, raw_dir: str, name: str = "analytics_titles_per_year") -> DataFrame:
+def run_named_analysis(spark: SparkSession, raw_dir: str, analysis: str = "analytics_titles_per_year") -> DataFrame:
     """Entry point: any stored analysis by name (default: analytics titles per year)."""
-    return run_analysis(spark, raw_dir, name)
+    return run_analysis(spark, raw_dir, analysis)
 
 
 def field_text_sql(df: DataFrame) -> list[str]:
@@ -118,11 +122,11 @@ def export_analysis_delimited(
     given ``target`` folder must not exist yet (it is never overwritten).
     """
     result = run_analysis(spark, raw_dir, analysis)
-    lines = delimited_lines(result, _sort_columns(ORDERED.get(analysis)))
+    lines = delimited_lines(result, sort_columns(ORDERED.get(analysis)))
     mode = "errorifexists" if target else "overwrite"
     target = target or table_path(spark, raw_dir, f"exports/{analysis}")
     lines.orderBy("line_number").coalesce(1).select("line").write.mode(mode).text(target)
     return lines
 
 
-__all__ = ["FACT_TABLE", "run_named_analysis", "export_analysis_delimited", "run_analysis"]
+__all__ = ["ANALYSES", "FACT_TABLE", "run_named_analysis", "export_analysis_delimited", "run_analysis"]

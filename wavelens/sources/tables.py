@@ -111,5 +111,6 @@ def source_stamps(spark: SparkSession, folder: str, names: Mapping[int, Sequence
 
 
 def is_current(spark: SparkSession, path: str, stamps: Mapping[int, str]) -> bool:
-    """True when the stored table has exactly these parts, built from the same inputs by the same storage version."""
-    return {p: r["stamp"] for p, r in current_parts(spark, path).items()} == dict(stamps)
+    """True when the stored table has these parts, built from the same inputs by the same storage version. It may have others."""
+    stored = {p: r["stamp"] for p, r in current_parts(spark, path).items()}
+    return all(stored.get(p) == stamp for p, stamp in stamps.items())

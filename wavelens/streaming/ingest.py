@@ -26,7 +26,7 @@ CSV_OPTIONS = {
 }
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, headers: Sequence[str], files_per_batch: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_dir: str, headers: Sequence[str], files_per_batch: int = 1000) -> DataFrame:
     """New CSV files of ``landing_dir`` as a stream of text columns named by the export headers."""
     schema = StructType([StructField(h, StringType()) for h in headers])
     return (
@@ -44,7 +44,7 @@ def ingest_landed_files(
     checkpoint: str,
     headers: Sequence[str],
     spec: WaveSpec,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ) -> None:
     """Appends the typed rows of every not-yet-seen landed file to ``table_dir``, then stops."""
     typed = load_responses(landing_stream(spark, landing_dir, headers, files_per_batch), spec, from_csv=True)

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from wavelens.functions.recode import flag_any_of_sql
 from wavelens.plans.fact import title_array_sql
 from wavelens.plans.waves import DEFAULT_WAVES, WaveSpec
-from wavelens.session import stream_checkpoint, table_path
+from wavelens.session import table_path
 from wavelens.sources.tables import read_source
 from wavelens.sources.waves import load_responses
-from wavelens.streaming.sinks import changelog_writer, latest_rows
+from wavelens.streaming.sinks import latest_rows, update_changelog
 
 SUBMITTED_FORMAT = "yyyy-MM-dd HH:mm:ssX"
 SUBMITTED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -58,9 +58,9 @@ def tally_rows(loaded: DataFrame, spec: WaveSpec) -> DataFrame:
     )
 
 
-def submission_time() -> Column:
-    """The UTC time in ``submitted_at``; null where it is missing or malformed."""
-    text = F.when(F.col("submitted_at").rlike(SUBMITTED_PATTERN), F.concat("submitted_at", F.lit("Z")))
+def submission_time(column: str = "submitted_at") -> Column:
+    """The UTC time in a text column; null where it is missing or malformed."""
+    text = F.when(F.col(column).rlike(SUBMITTED_PATTERN), F.concat(column, F.lit("Z")))
     return F.try_to_timestamp(text, F.lit(SUBMITTED_FORMAT))
 
 
@@ -71,19 +71,6 @@ def submission_rows(loaded: DataFrame, spec: WaveSpec) -> DataFrame:
     )
 
 
-def _run(query_builder, checkpoint: str, log_path: str) -> None:
-    q = (
-        query_builder.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(log_path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-
-
 TALLY_SCHEMA = "year int, country string, responses bigint, analytics bigint"
 WINDOW_SCHEMA = "year int, window_start timestamp, responses bigint"
 
@@ -95,7 +82,7 @@ def streaming_wave_tally(spark: SparkSession, raw_dir: str, waves: tuple[WaveSpe
         F.count(F.lit(1)).alias("responses"), F.count_if("analytics").alias("analytics")
     )
     log = table_path(spark, raw_dir, "streaming_wave_tally")
-    _run(counts, stream_checkpoint(spark, raw_dir, "streaming_wave_tally", log), log)
+    update_changelog(counts, log)
     return latest_rows(spark, log, ["year", "country"], TALLY_SCHEMA)
 
 
@@ -105,5 +92,5 @@ def hourly_submission_windows(spark: SparkSession, raw_dir: str, waves: tuple[Wa
     counts = rows.groupBy("year", F.window("submitted", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("responses"))
     flat = counts.select("year", F.col("w.start").alias("window_start"), "responses")
     log = table_path(spark, raw_dir, "hourly_submission_windows")
-    _run(flat, stream_checkpoint(spark, raw_dir, "hourly_submission_windows", log), log)
+    update_changelog(flat, log)
     return latest_rows(spark, log, ["year", "window_start"], WINDOW_SCHEMA)
