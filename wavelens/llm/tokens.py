@@ -1,8 +1,9 @@
 """Token ids of whole texts, with the tokenizer called once per distinct word instead of per text.
 
-Byte-level tokenizers split a text into words before they merge bytes, and a space followed by a
-visible character always starts a word. Texts are therefore cut there and the ids of each piece are
-remembered. Texts with irregular white space around a space go to the tokenizer whole.
+Byte-level tokenizers split a text into words before they merge bytes, so the ids of each word can be
+remembered. Texts in Latin script are split here by the same rule. Other texts are cut before spaces, where a
+word always starts, and each piece goes to the tokenizer. Texts that hold one of the tokenizer's added
+tokens, or irregular white space beside other scripts, go to it whole.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -19,12 +21,17 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 MOST_WORDS = 200_000
 # A space inside a longer run of white space, or one that ends such a run and the text.
 IRREGULAR = re.compile(r"\s (?:\s|$)")
-# A word of Latin letters and its punctuation, which the tokenizer splits from each other.
-PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+LETTERS = re.compile(f" ?[{LATIN}]+")
+# Anything but ASCII text, Latin letters and common punctuation.
+OTHER_SCRIPT = re.compile(f"[^\\t-\\r -~{LATIN}‐-‧€]")
+# How byte-level tokenizers split such a text: letters, digits and signs each with a space before them, English endings, white space.
+WORDS = re.compile(rf" ?[{LATIN}]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\s0-9{LATIN}]+|\s+(?!\S)|\s+")
 # Byte-level vocabularies write a byte as the character of that number if it is printable,
 # and the others in turn as the characters from 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-WRITTEN = dict(zip((b for b in range(256) if b not in PRINTABLE), range(256, 512)))
+OTHERS = iter(range(256, 512))
+WRITTEN = "".join(chr(b if b in PRINTABLE else next(OTHERS)) for b in range(256))
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -41,14 +48,11 @@ class WordIds(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece)
         if ids is None:
-            plain = PLAIN.fullmatch(piece)
-            if plain is None:
-                ids = whole_ids(self.tokenizer, piece)
-            elif plain[2]:
-                ids = self[plain[1]] + self[plain[2]]
-            else:
-                written = piece.encode().decode("latin-1").translate(WRITTEN)
+            if LETTERS.fullmatch(piece):
+                written, _ = charmap_decode(piece.encode(), "strict", WRITTEN)
                 ids = array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
+            else:
+                ids = whole_ids(self.tokenizer, piece)
         if len(self) >= MOST_WORDS:
             self.older = dict(self)
             self.clear()
@@ -66,14 +70,20 @@ class TextEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.words = WordIds(self.tokenizer)
-        self.by_word = isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) and self.tokenizer.normalizer is None
+        split = self.tokenizer.pre_tokenizer
+        self.by_word = self.tokenizer.normalizer is None and isinstance(split, pre_tokenizers.ByteLevel) and split.use_regex and not split.add_prefix_space
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; null counts as empty."""
         look_up = self.words.__getitem__
         for text in texts:
             text = text or ""
-            if not self.by_word or "\0" in text or IRREGULAR.search(text):
+            if not self.by_word or any(t in text for t in self.added):
+                yield whole_ids(self.tokenizer, text)
+            elif not OTHER_SCRIPT.search(text):
+                yield b"".join(map(look_up, WORDS.findall(text)))
+            elif "\0" in text or IRREGULAR.search(text):
                 yield whole_ids(self.tokenizer, text)
             else:
                 yield b"".join(map(look_up, text.replace(" ", "\0 ").split("\0")))
