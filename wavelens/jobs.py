@@ -31,6 +31,7 @@ from wavelens.plans.charts import (
     chart_titles_stacked,
     usd_salary_labels,
 )
+from wavelens.plans.matching import match_wave_columns
 from wavelens.plans.models import analytics_title_classifier, salary_estimate_model
 from wavelens.plans.profile import approx_profile_distinct, metadata, profile_waves, refresh_wave_profile
 from wavelens.plans.quality import (
@@ -49,7 +50,7 @@ from wavelens.plans.submissions import submission_lag_by_wave
 from wavelens.sources.inferred import load_unspecified_waves
 from wavelens.sources.questions import load_question_dictionaries
 from wavelens.streaming.tallies import hourly_submission_windows, streaming_wave_tally
-from wavelens.plans import analyses
+from wavelens.plans import analyses, technologies
 from wavelens.plans.fact import build_fact_responses, fact_from_raw, replace_fact_wave, stored_fact
 from wavelens.plans.waves import DEFAULT_WAVES
 from wavelens.sources.tables import read_source
@@ -62,7 +63,7 @@ __all__ = [
     "chart_salary_lines", "chart_titles_stacked", "country_spelling_variants", "discover_survey_waves",
     "duplicate_responses", "export_analysis_delimited", "fact_education_levels", "fact_experience_bands",
     "fact_title_flags", "header_name_mapping", "list_stored_archives", "load_question_dictionaries",
-    "load_responses_2017", "load_responses_2018", "load_responses_2019", "load_unspecified_waves", "metadata", "page_query_parameters",
+    "load_responses_2017", "load_responses_2018", "load_responses_2019", "load_unspecified_waves", "match_wave_columns", "metadata", "page_query_parameters",
     "plan_wave_downloads", "profile_waves", "refresh_wave_profile", "replace_fact_wave", "run_named_analysis",
     "salary_by_pay_period", "select_archive_members", "submission_lag_by_wave", "usd_salary_labels", "validate_raw_waves", "wave_load_status",
 ]
@@ -103,6 +104,7 @@ title_cooccurrence = _over_fact(analyses.title_cooccurrence)
 top_languages_per_country = _over_fact(analyses.top_languages_per_country)
 language_share_change = _over_fact(analyses.language_share_change)
 multiselect_token_hygiene = _over_fact(analyses.multiselect_token_hygiene)
+technologies_used_together = _over_fact(technologies.technologies_used_together)
 language_usage_by_cohort = _over_fact(analyses.language_usage_by_cohort)
 
 
