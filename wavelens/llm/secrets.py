@@ -106,12 +106,14 @@ def random_runs(s: str) -> list[tuple[int, int]]:
 def find_spans(text: str | None, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """(start, kind's place in KINDS, end) of every secret, in order; offsets count characters."""
     text = text or ""
-    spans = [(m.start(), k, m.end()) for k, (pattern, fits) in enumerate(FORMATS.values()) for m in pattern.finditer(text) if fits(m)]
-    known = list(spans)
-    for m in CANDIDATE.finditer(text):
-        if allowed.fullmatch(m[0]) or any(a < m.end() and m.start() < b for a, _, b in known):
-            continue
-        spans += [(m.start() + a, len(FORMATS), m.start() + b) for a, b in random_runs(m[0])]
+    known = sorted((m.start(), k, m.end()) for k, (pattern, fits) in enumerate(FORMATS.values()) for m in pattern.finditer(text) if fits(m))
+    spans, at = list(known), 0
+    # What lies between known spans is searched by itself, so a secret that touches one is found too.
+    for start, _, end in [*known, (len(text), 0, len(text))]:
+        for m in CANDIDATE.finditer(text, at, max(at, start)):
+            if not allowed.fullmatch(m[0]):
+                spans += [(m.start() + a, len(FORMATS), m.start() + b) for a, b in random_runs(m[0])]
+        at = max(at, end)
     return sorted(spans)
 
 
@@ -123,7 +125,7 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", al
     """One row per document: doc_id, a count per known format, base_sha256 of their spans, and all spans.
 
     Spans read ``kind:start:end``, joined by commas in order of place. Strings of the known formats are always
-    reported; ``allow`` (patterns for whole strings) and known spans suppress entropy spans only.
+    reported; entropy spans lie outside them, in strings that no pattern of ``allow`` matches whole.
     Null and empty texts have no spans.
     """
     allowed = re.compile("|".join(f"(?:{p})" for p in allow) if allow else r"(?!)")
