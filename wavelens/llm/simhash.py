@@ -14,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavelens.llm.components import connected_components
@@ -46,14 +46,28 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(votes * 2 > len(hashes), bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) of every document."""
+def fingerprint_of(text: str, shingle: int) -> Column:
+    """The fingerprint of the texts in column ``text``."""
 
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: fingerprint(t, shingle)).astype("int64")
 
-    return docs.select(F.col(doc_id).alias("doc_id"), of(F.col(text)).alias("fingerprint"))
+    return of(F.col(text))
+
+
+def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
+    """(doc_id, fingerprint) of every document, stored."""
+    return stored(docs.select(F.col(doc_id).alias("doc_id"), fingerprint_of(text, shingle).alias("fingerprint")), "fingerprints")
+
+
+def linked(prints: DataFrame) -> DataFrame:
+    """(fingerprint, first_id, component, component_id) of every distinct fingerprint; both ids are the smallest, null if all are."""
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    # Fingerprints are the nodes, so that missing or repeated ids can't merge groups.
+    groups = connected_components(close_pairs(nodes.select("fingerprint", F.col("fingerprint").alias("node"))))
+    named = nodes.join(groups, nodes.fingerprint == groups.node, "left").select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+    return named.join(named.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
 
 
 def close_pairs(prints: DataFrame) -> DataFrame:
@@ -79,21 +93,19 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
     the smallest doc_id in it. Null, empty and blank texts have fingerprint zero and are linked like
     any other. Documents without an id join groups but never name one, unless they are alone in it.
     """
-    prints = stored(fingerprints(docs, doc_id, text, shingle), "fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    # Fingerprints are the nodes, so that missing or repeated ids can't merge groups.
-    groups = connected_components(close_pairs(nodes.select("fingerprint", F.col("fingerprint").alias("node"))))
-    named = nodes.join(groups, nodes.fingerprint == groups.node, "left").select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = named.join(lowest, "component").select("fingerprint", "component_id")
+    prints = fingerprints(docs, doc_id, text, shingle)
+    labels = linked(prints).select("fingerprint", "component_id")
     return prints.join(labels, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, with all its columns.
 
-    Rows that repeat a kept id stay as one of them; a group whose ids are all null keeps one row.
+    A group whose ids are all null keeps one row. Survivors are looked up by id and fingerprint, so
+    groups that share a missing or repeated id keep one row each.
     """
-    keep = near_groups(docs, doc_id, text, shingle).select(F.col("component_id").alias("_keep")).distinct()
-    kept = docs.join(keep, F.col(doc_id).eqNullSafe(F.col("_keep")))
-    return kept.dropDuplicates([doc_id]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    groups = linked(fingerprints(docs, doc_id, text, shingle)).where(F.col("first_id").eqNullSafe(F.col("component_id")))
+    keep = groups.groupBy("component", F.col("component_id").alias("_keep_id")).agg(F.min("fingerprint").alias("_keep_print")).drop("component")
+    rows = docs.withColumn("_print", fingerprint_of(text, shingle))
+    kept = rows.join(keep, F.col(doc_id).eqNullSafe(F.col("_keep_id")) & (F.col("_print") == F.col("_keep_print")))
+    return kept.dropDuplicates([doc_id, "_print"]).select(*[F.col(f"`{c}`") for c in docs.columns])
