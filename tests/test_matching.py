@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from wavelens.plans.fact import fact_from_raw
-from wavelens.plans.matching import match_columns, match_wave_columns
+from wavelens.plans.matching import answer_shares, match_columns, match_wave_columns
 from wavelens.plans.technologies import KINDS, technologies_used_together
 
 
@@ -20,6 +20,12 @@ def test_columns_match_by_answers(spark):
     assert got == {"Job": ("Works", 0.833333), "Kit": ("Tools", 0.75), "Same": ("Same", 1.0), "Blank": (None, 0.0), "Odd name.": ("Works", 0.5)}
 
 
+def test_answers_of_a_column_are_not_gathered_in_one_task(spark):
+    shares = answer_shares(spark.createDataFrame([("1", "a;b"), ("2", "b")], "Id string, Tools string"))
+    assert {tuple(r) for r in shares.collect()} == {(0, "1", 0.5), (0, "2", 0.5), (1, "a", 1 / 3), (1, "b", 2 / 3)}
+    assert "Window" not in shares._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_column_of_later_waves_is_listed(spark, sf001):
     rows = match_wave_columns(spark, sf001).collect()
     widths = {y: len(spark.read.parquet(f"{sf001}/wave_{y}_responses.parquet").columns) for y in (2018, 2019)}

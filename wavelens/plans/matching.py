@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -21,7 +21,8 @@ def answer_shares(raw: DataFrame) -> DataFrame:
     cells = raw.selectExpr(f"inline(array({', '.join(f'named_struct("ordinal", {i}, "value", {t})' for i, t in enumerate(texts))}))")
     tokens = F.array_distinct(F.transform(F.split("value", ";"), lambda t: F.btrim(t, F.lit(" "))))
     counts = cells.select("ordinal", F.explode(tokens).alias("token")).where("token <> ''").groupBy("ordinal", "token").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select("ordinal", "token", (F.col("n") / F.sum("n").over(Window.partitionBy("ordinal"))).alias("share"))
+    totals = counts.groupBy("ordinal").agg(F.sum("n").alias("total"))
+    return counts.join(totals, "ordinal").select("ordinal", "token", (F.col("n") / F.col("total")).alias("share"))
 
 
 def match_columns(newer: DataFrame, older: DataFrame) -> DataFrame:
