@@ -10,8 +10,10 @@ from wavelens.llm.mixing import fair_queue
 from wavelens.llm.packing import pack_documents
 from wavelens.llm.quality import judge_quality
 from wavelens.llm.repeats import repeated_spans
+from wavelens.llm.search import search_documents
 from wavelens.llm.secrets import scan_secrets
 from wavelens.llm.sharding import text_bytes, with_slots, write_shards
+from wavelens.llm.shingle_join import overlap_groups
 from wavelens.llm.simhash import near_groups
 from wavelens.llm.staging import whole_text
 from wavelens.llm.token_files import read_token_files, write_token_files
@@ -79,3 +81,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without passages of 200 bytes or more that occur elsewhere."""
     return repeated_spans(read_table(spark, folder, "documents"))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of documents that share at least 80% of their five-word shingles."""
+    return overlap_groups(read_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
