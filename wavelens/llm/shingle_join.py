@@ -67,17 +67,17 @@ def unpack(packed: bytes, width: int) -> np.ndarray:
     return np.cumsum(steps.view("<u8")[:, 0], dtype=np.uint64)
 
 
-def _chunk_rows(ids: list, sets: list[np.ndarray], chunk: int, owner_bits: int) -> pd.DataFrame:
+def _chunk_rows(ids: list, sets: list[np.ndarray], chunk: int, owner_bits: int, most: int) -> pd.DataFrame:
     sizes = np.fromiter(map(len, sets), np.int32, len(sets))
     hashes, places = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int16), sizes)
     order = np.argsort(hashes, kind="stable")
     hashes, places = hashes[order], places[order]
     starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else np.empty(0, np.int64)
     held = np.diff(np.r_[starts, len(hashes)])
-    common = np.repeat(held > COMMON, held)
+    common = np.repeat(held > most, held)
     # A common shingle is sent once, with the number of its documents below zero in place of a document.
     sent = ~common
-    sent[starts[held > COMMON]] = True
+    sent[starts[held > most]] = True
     values = np.where(common, -np.repeat(np.minimum(held, 255), held), places).astype(np.int16)
     rows = [(-1 - chunk, chunk, hashes[common].tobytes(), 8, places[common].tobytes(), ids, sizes.tobytes(), b"".join(xxhash.xxh128_digest(s.tobytes()) for s in sets))]
     hashes, values = hashes[sent], values[sent]
@@ -89,7 +89,7 @@ def _chunk_rows(ids: list, sets: list[np.ndarray], chunk: int, owner_bits: int)
     return pd.DataFrame(rows, columns=["owner", "chunk", "hashes", "width", "places", "ids", "sizes", "digests"])
 
 
-def _chunks(shingle: int, owner_bits: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _chunks(shingle: int, owner_bits: int, common: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunk, ids, sets, held = TaskContext.get().partitionId() << 32, [], [], 0
         for batch in batches:
@@ -98,10 +98,10 @@ def _chunks(shingle: int, owner_bits: int) -> Callable[[Iterator[pd.DataFrame]],
                 sets.append(shingle_set(text, shingle))
                 held += len(sets[-1])
                 if held >= CHUNK_SHINGLES or len(ids) == CHUNK_DOCUMENTS:
-                    yield _chunk_rows(ids, sets, chunk, owner_bits)
+                    yield _chunk_rows(ids, sets, chunk, owner_bits, common)
                     chunk, ids, sets, held = chunk + 1, [], [], 0
         if ids:
-            yield _chunk_rows(ids, sets, chunk, owner_bits)
+            yield _chunk_rows(ids, sets, chunk, owner_bits, common)
 
     return run
 
@@ -150,13 +150,13 @@ def _candidates(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["doc_id", "size", "digest", "shared", "early"])
 
 
-def shared_shingles(docs: DataFrame, doc_id: str, text: str, shingle: int) -> DataFrame:
+def shared_shingles(docs: DataFrame, doc_id: str, text: str, shingle: int, common: int = COMMON) -> DataFrame:
     """One row per document: doc_id, size and digest of its shingle set, ``shared`` shingles and the ``early`` ones of them."""
     id_type = docs.schema[doc_id].dataType.simpleString()
     total = docs.agg(F.sum(F.octet_length(whole_text(text)))).first()[0] or 0
     owner_bits = max(1, (total // OWNER_BYTES).bit_length())
     columns = f"owner long, chunk long, hashes binary, width int, places binary, ids array<{id_type}>, sizes binary, digests binary"
-    sent = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(_chunks(shingle, owner_bits), columns)
+    sent = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(_chunks(shingle, owner_bits, common), columns)
     told = sent.groupBy("owner").applyInPandas(_count_holders, columns)
     return told.groupBy("chunk").applyInPandas(_candidates, f"doc_id {id_type}, size long, digest binary, shared binary, early array<long>")
 
@@ -275,7 +275,7 @@ def similar_sets(sets: DataFrame, part_rows: int = 10_000) -> DataFrame:
     return links.unionByName(_search(tries.unionByName(again.join(used, ["hub", "part"], "left_semi")), sets))
 
 
-def overlap_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5) -> DataFrame:
+def overlap_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5, common: int = COMMON) -> DataFrame:
     """One row per document: doc_id, n_shingles (distinct ones) and component_id.
 
     Documents are linked when they share at least 80% of all their distinct shingles together; a component holds those
@@ -283,7 +283,7 @@ def overlap_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Null, empty and blank texts have none and are linked with nothing. Equal sets are one from the start, however many
     documents have them. Documents without an id join components but never name one, unless they are alone in it.
     """
-    rows = stored(shared_shingles(docs, doc_id, text, shingle), "shingle-sets")
+    rows = stored(shared_shingles(docs, doc_id, text, shingle, common), "shingle-sets")
     distinct = rows.where("size > 0").groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("shared").alias("shared"), F.first("early").alias("early")
     )
