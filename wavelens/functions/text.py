@@ -16,7 +16,7 @@ MISSING_TOKENS = (
 )
 
 # Plain decimal numbers as written in exports: '85000', '85000.0', '-1.5', '.5'.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -32,9 +32,9 @@ CHUNKS_PER_LOG_UNIT = 64
 
 
 def value_chunk(v: str = "_v", resolution: int = CHUNKS_PER_LOG_UNIT) -> Column:
-    """Order-preserving chunk number of a double: equal values share a chunk, larger values never get a smaller one."""
+    """Order-preserving chunk number of a double, never null: equal values share a chunk, larger values never get a smaller one."""
     return F.expr(
-        f"CASE WHEN isnan({v}) THEN 9223372036854775807 "
+        f"CASE WHEN {v} IS NULL THEN -9223372036854775807 WHEN isnan({v}) THEN 9223372036854775807 "
         f"WHEN {v} = double('inf') THEN 9223372036854775806 "
         f"WHEN {v} = double('-inf') THEN -9223372036854775808 "
         f"WHEN {v} >= 0 THEN CAST(floor(log1p({v}) * {resolution}) AS BIGINT) "
@@ -59,11 +59,12 @@ def discrete_percentiles(
     keys = list(keys)
     base = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"))
     group = F.struct(*[F.col(k) for k in keys]).alias("_g")
-    # Groups without a value have one row here, with a null value and count 0.
-    hist = base.groupBy(group, "_v").agg(F.count("_v").alias("_c")).withColumn("_b", value_chunk("_v"))
+    # Groups without a value have one row here, with a null value and count 0. Such rows stay in both branches below, and
+    # their chunk has a number, so that both need the same rows and columns of this aggregation and it runs once.
+    hist = base.groupBy(group, "_v").agg(F.count("_v").alias("_c")).withColumn("_b", F.coalesce(value_chunk("_v"), F.lit(0)))
 
     running = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = hist.where(F.col("_v").isNotNull()).withColumn("_cum", F.sum("_c").over(running))
+    local = hist.withColumn("_cum", F.sum("_c").over(running))
 
     totals = hist.groupBy("_g", "_b").agg(F.sum("_c").alias("_t"))
     lower = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -80,11 +81,8 @@ def discrete_percentiles(
         target = F.ceil(F.lit(q).cast("decimal(12,9)") * F.col("_n"))
         aggs.append(F.min(F.when(F.col("_rank") >= target, F.col("_v"))).alias(name))
     out = ranked.groupBy("_g").agg(*aggs)
-    if keep_empty_groups:
-        groups = offsets.groupBy("_g").agg(F.max("_n").alias("_n_all"))
-        out = groups.join(out, "_g", "left").select(
-            "_g", F.col("_n_all").alias("_n"), *[F.col(name) for name in quantiles]
-        )
+    if not keep_empty_groups:
+        out = out.where("_n > 0")
     cols = [F.col(f"_g.{k}").alias(k) for k in keys]
     if count_name:
         cols.append(F.col("_n").cast("long").alias(count_name))

@@ -17,6 +17,8 @@ from wavelens.functions.sqltext import ident
 from wavelens.functions.text import double_text_sql
 
 SAMPLES = 3
+# Bytes from which on a text is longer than its digest.
+LONG_TEXT = 64
 
 
 def cell_text_sql(df: DataFrame) -> list[str]:
@@ -34,7 +36,10 @@ def cell_text_sql(df: DataFrame) -> list[str]:
 
 
 def _cells(df: DataFrame) -> DataFrame:
-    texts = cell_text_sql(df)
+    # Adding zero turns -0.0 into 0.0, so that equal doubles have one text. Long texts are told apart by their digests.
+    doubles = [f"{ident(f.name)} + 0.0D AS {ident(f.name)}" if isinstance(f.dataType, (DoubleType, FloatType)) else ident(f.name) for f in df.schema.fields]
+    df = df.selectExpr(*doubles)
+    texts = [f"IF(octet_length({t}) > {LONG_TEXT}, sha2({t}, 256), {t})" if isinstance(f.dataType, StringType) else t for f, t in zip(df.schema.fields, cell_text_sql(df))]
     structs = ", ".join(f"named_struct('ordinal', {i}, 'value', {t})" for i, t in enumerate(texts))
     return df.selectExpr(f"inline(array({structs}))")
 

@@ -28,7 +28,7 @@ def _waves_since(since: int, waves: tuple[WaveSpec, ...]) -> list[WaveSpec]:
     return [w for w in waves if w.year >= since]
 
 
-def _paired_dictionaries(spark: SparkSession, raw_dir: str, waves: list[WaveSpec]) -> dict[int, tuple[DataFrame, DataFrame]]:
+def paired_dictionaries(spark: SparkSession, raw_dir: str, waves: list[WaveSpec]) -> dict[int, tuple[DataFrame, DataFrame]]:
     """Loaded wave and its dictionary for each wave, after checking they pair by position."""
     dicts = read_dictionaries(spark, raw_dir)
     sizes = {r["year"]: r["n"] for r in dicts.groupBy("year").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -47,7 +47,7 @@ def _paired_dictionaries(spark: SparkSession, raw_dir: str, waves: list[WaveSpec
 
 def wave_profiles(spark: SparkSession, raw_dir: str, since: int = 2017, waves: tuple[WaveSpec, ...] = DEFAULT_WAVES) -> DataFrame:
     """Profile rows of every wave since ``since`` (not stored)."""
-    pairs = _paired_dictionaries(spark, raw_dir, _waves_since(since, waves))
+    pairs = paired_dictionaries(spark, raw_dir, _waves_since(since, waves))
     parts = [profile_table(loaded, "respondent", d, year) for year, (loaded, d) in pairs.items()]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -57,7 +57,7 @@ def profile_stamps(spark: SparkSession, raw_dir: str, waves: list[WaveSpec]) ->
 
 
 def _store_profile(spark: SparkSession, raw_dir: str, waves: list[WaveSpec], whole: bool) -> DataFrame:
-    pairs = _paired_dictionaries(spark, raw_dir, waves)
+    pairs = paired_dictionaries(spark, raw_dir, waves)
     parts = {year: profile_table(loaded, "respondent", d, year) for year, (loaded, d) in pairs.items()}
     stamps = profile_stamps(spark, raw_dir, waves)
     return store(spark, table_path(spark, raw_dir, METADATA_TABLE), parts, stamps, whole).select(*PROFILE_COLUMNS)
@@ -73,7 +73,9 @@ def profile_waves(spark: SparkSession, raw_dir: str, since: int = 2017, waves: t
 
 
 def refresh_wave_profile(spark: SparkSession, raw_dir: str, year: int = 2019, waves: tuple[WaveSpec, ...] = DEFAULT_WAVES) -> DataFrame:
-    """Recomputes one year's profile rows and replaces only those in the stored table."""
+    """Recomputes one year's profile rows and replaces only those in the stored table. Fails for a year that ``waves`` doesn't describe."""
+    if year not in {w.year for w in waves}:
+        raise ValueError(f"no specification describes the wave of {year}")
     if not current_parts(spark, table_path(spark, raw_dir, METADATA_TABLE)):
         return profile_waves(spark, raw_dir, waves=waves)
     return _store_profile(spark, raw_dir, [w for w in waves if w.year == year], whole=False)
@@ -89,7 +91,7 @@ def metadata(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def approx_profile_distinct(spark: SparkSession, raw_dir: str, since: int = 2017) -> DataFrame:
     """Estimated distinct non-null answers per column (HyperLogLog++, about 1% error), one pass per wave."""
-    pairs = _paired_dictionaries(spark, raw_dir, _waves_since(since, DEFAULT_WAVES))
+    pairs = paired_dictionaries(spark, raw_dir, _waves_since(since, DEFAULT_WAVES))
     parts = [
         d.join(approx_column_distinct(loaded), "ordinal", "left").select(
             F.lit(year).cast("int").alias("year"), "column_name", F.coalesce("approx_uniques", F.lit(0.0)).alias("approx_uniques")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +14,7 @@ from wavelens.functions.sqltext import ident
 from wavelens.plans import analyses
 from wavelens.plans.fact import FACT_TABLE, stored_fact
 from wavelens.plans.profile import metadata
-from wavelens.session import table_path
+from wavelens.session import checkpoint_root, table_path
 
 # Analyses over the fact table, by name.
 FACT_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -99,13 +100,19 @@ def field_text_sql(df: DataFrame) -> list[str]:
 def delimited_lines(df: DataFrame, order: list | None = None, sep: str = "|") -> DataFrame:
     """(line_number, line): a header with an empty first field, then each row prefixed by its 0-based index.
 
-    The index follows ``order``; the result of an analysis is small (one row
-    per group), so numbering runs in one window.
+    The index follows ``order``. Rows are sorted over all tasks and stored; each then adds its place to the number of
+    rows in the tasks before its own, so a whole wave can be listed.
     """
     fields = field_text_sql(df)
     header = sep + sep.join(df.columns)
     order = order or [F.col(c) for c in df.columns]
-    numbered = df.withColumn("_i", F.row_number().over(Window.orderBy(*order)) - 1)
+    spark, folder = df.sparkSession, f"{checkpoint_root(df.sparkSession)}/sorted/{uuid.uuid4().hex}"
+    # The id holds the task in its upper 31 bits and the place there in the lower 33.
+    df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).write.parquet(folder)
+    placed = spark.read.parquet(folder).withColumn("_task", F.shiftright("_id", 33))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = placed.groupBy("_task").agg(F.count(F.lit(1)).alias("_n")).select("_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    numbered = placed.join(tasks, "_task").withColumn("_i", F.col("_before") + F.col("_id").bitwiseAND((1 << 33) - 1))
     body = numbered.selectExpr(
         "CAST(_i + 1 AS BIGINT) AS line_number", f"concat_ws('{sep}', CAST(_i AS STRING), {', '.join(fields)}) AS line"
     )

@@ -70,9 +70,14 @@ def namespace_for(source_dir: str) -> str:
     return f"{re.sub(r'[^A-Za-z0-9_.-]', '_', base)}-{digest}"
 
 
+def warehouse_path(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the stored tables built from the raw tables in ``source_dir``."""
+    return f"{warehouse_root(spark)}/{namespace_for(source_dir)}"
+
+
 def table_path(spark: SparkSession, source_dir: str, table: str) -> str:
     """Location of stored table ``table`` built from the raw tables in ``source_dir``."""
-    return f"{warehouse_root(spark)}/{namespace_for(source_dir)}/{table}"
+    return f"{warehouse_path(spark, source_dir)}/{table}"
 
 
 def stream_checkpoint(spark: SparkSession, source_dir: str, name: str, sink: str | None = None) -> str:

@@ -25,7 +25,7 @@ from wavelens.sources.questions import dictionaries
 from wavelens.sources.tables import store
 from wavelens.sources.waves import load_responses
 
-ARCHIVE_NAME = r"^survey_(.+)_([0-9]{4})\.zip$"
+ARCHIVE_NAME = r"^survey_(.+)_([0-9]{4})\.zip\z"
 
 # Member names loaded from an archive, exact and case-sensitive; {year} is the archive's year.
 ALLOWED_MEMBERS = (

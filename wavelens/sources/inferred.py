@@ -14,9 +14,9 @@ from wavelens.sources.tables import read_source, store
 from wavelens.sources.waves import stored_names
 
 SPACE = r"[ \t\n\x0B\f\r]*"
-BOOLEAN_TEXT = r"^(true|True|TRUE|false|False|FALSE)$"
-INTEGER_TEXT = rf"^{SPACE}[+-]?[0-9]+{SPACE}$"
-NUMBER_TEXT = rf"^{SPACE}[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity)){SPACE}$"
+BOOLEAN_TEXT = r"^(true|True|TRUE|false|False|FALSE)\z"
+INTEGER_TEXT = rf"^{SPACE}[+-]?[0-9]+{SPACE}\z"
+NUMBER_TEXT = rf"^{SPACE}[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity)){SPACE}\z"
 
 
 def _answers(raw: DataFrame) -> DataFrame:

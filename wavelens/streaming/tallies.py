@@ -27,7 +27,7 @@ from wavelens.sources.waves import load_responses
 from wavelens.streaming.sinks import latest_rows, update_changelog
 
 SUBMITTED_FORMAT = "yyyy-MM-dd HH:mm:ssX"
-SUBMITTED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SUBMITTED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def wave_stream(spark: SparkSession, raw_dir: str, spec: WaveSpec, files_per_batch: int = 1000) -> DataFrame:
