@@ -42,25 +42,15 @@ def value_chunk(v: str = "_v", resolution: int = CHUNKS_PER_LOG_UNIT) -> Column:
     )
 
 
-def discrete_percentiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, float],
-    count_name: str | None = None,
-    keep_empty_groups: bool = False,
-) -> DataFrame:
-    """One row per group with a non-null ``value``: keys, optional count, one column per quantile.
+def ranked_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct value: _g (struct of the keys), _v, _rank (place of its last occurrence) and _n (the group's values).
 
-    ``quantiles`` maps output column names to q in (0, 1]. Nulls are ignored;
-    repeated values count each time. With ``keep_empty_groups`` a group whose
-    values are all NULL also gets a row (count 0, NULL quantiles).
+    A group also has a row with a null value, rank 0 and its number of values if any of its values are null.
     """
-    keys = list(keys)
     base = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"))
     group = F.struct(*[F.col(k) for k in keys]).alias("_g")
-    # Groups without a value have one row here, with a null value and count 0. Such rows stay in both branches below, and
-    # their chunk has a number, so that both need the same rows and columns of this aggregation and it runs once.
+    # Rows without a value stay in both branches below, and their chunk has a number, so that both need the same rows
+    # and columns of this aggregation and it runs once.
     hist = base.groupBy(group, "_v").agg(F.count("_v").alias("_c")).withColumn("_b", F.coalesce(value_chunk("_v"), F.lit(0)))
 
     running = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -74,13 +64,30 @@ def discrete_percentiles(
         F.coalesce(F.sum("_t").over(lower), F.lit(0)).alias("_off"),
         F.sum("_t").over(Window.partitionBy("_g")).alias("_n"),
     )
+    return local.join(offsets, ["_g", "_b"]).withColumn("_rank", F.col("_cum") + F.col("_off"))
+
+
+def value_at(rank: Column) -> Column:
+    """The aggregate that picks a group's value at a 1-based rank from :func:`ranked_values`."""
+    return F.min(F.when(F.col("_rank") >= rank, F.col("_v")))
+
 
-    ranked = local.join(offsets, ["_g", "_b"]).withColumn("_rank", F.col("_cum") + F.col("_off"))
-    aggs = [F.max("_n").alias("_n")]
-    for name, q in quantiles.items():
-        target = F.ceil(F.lit(q).cast("decimal(12,9)") * F.col("_n"))
-        aggs.append(F.min(F.when(F.col("_rank") >= target, F.col("_v"))).alias(name))
-    out = ranked.groupBy("_g").agg(*aggs)
+def discrete_percentiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    count_name: str | None = None,
+    keep_empty_groups: bool = False,
+) -> DataFrame:
+    """One row per group with a non-null ``value``: keys, optional count, one column per quantile.
+
+    ``quantiles`` maps output column names to q in (0, 1]. Nulls are ignored;
+    repeated values count each time. With ``keep_empty_groups`` a group whose
+    values are all NULL also gets a row (count 0, NULL quantiles).
+    """
+    picked = [value_at(F.ceil(F.lit(q).cast("decimal(12,9)") * F.col("_n"))).alias(name) for name, q in quantiles.items()]
+    out = ranked_values(df, keys, value).groupBy("_g").agg(F.max("_n").alias("_n"), *picked)
     if not keep_empty_groups:
         out = out.where("_n > 0")
     cols = [F.col(f"_g.{k}").alias(k) for k in keys]
