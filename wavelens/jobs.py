@@ -50,7 +50,7 @@ from wavelens.plans.submissions import submission_lag_by_wave
 from wavelens.sources.inferred import load_unspecified_waves
 from wavelens.sources.questions import load_question_dictionaries
 from wavelens.streaming.tallies import hourly_submission_windows, streaming_wave_tally
-from wavelens.plans import analyses, intervals, technologies
+from wavelens.plans import analyses, intervals, publishing, technologies
 from wavelens.plans.fact import build_fact_responses, fact_from_raw, replace_fact_wave, stored_fact
 from wavelens.plans.warehouse import rebuild_warehouse
 from wavelens.plans.waves import DEFAULT_WAVES
@@ -81,6 +81,7 @@ def _over_fact(analysis):
 
 
 cohort_confidence_intervals = _over_fact(intervals.cohort_confidence_intervals)
+publishable_cohort_cube = _over_fact(publishing.publishable_cohort_cube)
 matched_salary_gap = _over_fact(analyses.matched_salary_gap)
 analytics_titles_per_year = _over_fact(analyses.analytics_titles_per_year)
 analytics_titles_by_education_level = _over_fact(analyses.analytics_titles_by_education_level)
