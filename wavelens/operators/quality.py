@@ -37,10 +37,15 @@ def versions_of_repeated_ids(raw: DataFrame, id_col: str, rep: DataFrame | None
     return rep.join(versions, "_id").select(F.col("_id").alias(id_col), "rows", "versions")
 
 
+def canonical_text(text: str | None) -> str | None:
+    """NFC form, surrounding white space removed, then lower-cased (full Unicode)."""
+    return None if text is None else unicodedata.normalize("NFC", text).strip().lower()
+
+
 @pandas_udf(StringType())
 def canonical_spelling(s: pd.Series) -> pd.Series:
-    """NFC form, surrounding white space removed, then lower-cased (full Unicode)."""
-    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().lower())
+    """:func:`canonical_text` of each text."""
+    return s.map(canonical_text)
 
 
 def spelling_variants(values: DataFrame, keys: list[str], column: str) -> DataFrame:
