@@ -57,7 +57,7 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 # Version of the stored-table layout and rules; stored tables written under another version are rebuilt.
 STORAGE_VERSION = "3"
-RECORD = "table string, part int, folder string, columns string, stamp string, whole boolean, at long"
+RECORD = "table string, part long, folder string, columns string, stamp string, whole boolean, at long"
 WRITERS = 4
 
 # Folders of rows that this process made, with the time of their making; only these are ever deleted.
