@@ -45,6 +45,7 @@ from wavelens.plans.quality import (
     validate_raw_waves,
 )
 from wavelens.plans.registry import export_analysis_delimited, run_named_analysis
+from wavelens.plans.respondent_types import respondent_types
 from wavelens.plans.resubmissions import clean_fact_responses
 from wavelens.plans.submissions import submission_lag_by_wave
 from wavelens.sources.inferred import load_unspecified_waves
@@ -52,6 +53,7 @@ from wavelens.sources.questions import load_question_dictionaries
 from wavelens.streaming.tallies import hourly_submission_windows, streaming_wave_tally
 from wavelens.plans import analyses, intervals, publishing, technologies
 from wavelens.plans.fact import build_fact_responses, fact_from_raw, replace_fact_wave, stored_fact
+from wavelens.plans.technology_index import technology_filter_counts
 from wavelens.plans.warehouse import rebuild_warehouse
 from wavelens.plans.waves import DEFAULT_WAVES
 from wavelens.sources.tables import read_source
@@ -65,8 +67,8 @@ __all__ = [
     "duplicate_responses", "export_analysis_delimited", "fact_education_levels", "fact_experience_bands",
     "fact_title_flags", "header_name_mapping", "list_stored_archives", "load_question_dictionaries",
     "load_responses_2017", "load_responses_2018", "load_responses_2019", "load_unspecified_waves", "match_wave_columns", "metadata", "page_query_parameters",
-    "plan_wave_downloads", "profile_waves", "rebuild_warehouse", "refresh_wave_profile", "replace_fact_wave", "run_named_analysis",
-    "salary_by_pay_period", "select_archive_members", "submission_lag_by_wave", "usd_salary_labels", "validate_raw_waves", "wave_load_status",
+    "plan_wave_downloads", "profile_waves", "rebuild_warehouse", "refresh_wave_profile", "replace_fact_wave", "respondent_types", "run_named_analysis",
+    "salary_by_pay_period", "select_archive_members", "submission_lag_by_wave", "technology_filter_counts", "usd_salary_labels", "validate_raw_waves", "wave_load_status",
 ]
 
 

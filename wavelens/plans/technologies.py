@@ -20,11 +20,16 @@ def technologies_used_together(fact: DataFrame, min_share: float = 0.05) -> Data
     ``lift`` compares a set's share with what it would be if its technologies were used independently. Sets are found by
     frequent-pattern growth, which splits the work by technology and never lists sets below the share.
     """
-    used = fact.select("year", F.concat(*(_named(kind, column) for kind, column in KINDS.items())).alias("items"))
+    used = fact.select("year", technologies().alias("items"))
     found = [_frequent_sets(used.where(F.col("year") == r["year"]), r["year"], r["count"], min_share) for r in fact.groupBy("year").count().collect()]
     return reduce(DataFrame.unionByName, found) if found else fact.sparkSession.createDataFrame([], RESULT)
 
 
+def technologies() -> Column:
+    """The languages, databases and editors of a fact row, as in 'language:Python', each once."""
+    return F.concat(*(_named(kind, column) for kind, column in KINDS.items()))
+
+
 def _named(kind: str, column: str) -> Column:
     return F.transform(token_set(column), lambda t: F.concat(F.lit(f"{kind}:"), t))
 
