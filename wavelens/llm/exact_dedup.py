@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavelens.llm.staging import SPACE, stored, whole_text
+from wavelens.llm.staging import SPACE, boxed, stored, unboxed, whole_text
 
 BUCKET_ENTRIES = 50_000
 
@@ -95,8 +95,8 @@ def drop_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     index = build_index(docs, doc_id, text, **index_options)
     bits = index_options.get("hash_bits", 64)
-    keep = index.select(F.col("keep_id").alias("_keep_id"), F.col("key").alias("_keep_key"), F.col("digest").alias("_keep_digest"))
     body = normalised(text)
-    rows = docs.withColumns({"_key": text_key(body, bits), "_digest": F.sha2(body, 256)})
-    found = rows.join(keep, F.col(doc_id).eqNullSafe(keep._keep_id) & (rows._key == keep._keep_key) & (rows._digest == keep._keep_digest))
-    return found.dropDuplicates([doc_id, "_key", "_digest"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(boxed(docs), F.col(doc_id).alias("id"), text_key(body, bits).alias("key"), F.sha2(body, 256).alias("digest"))
+    keep = index.select("keep_id", F.col("key").alias("keep_key"), F.col("digest").alias("keep_digest"))
+    found = rows.join(keep, F.expr("id <=> keep_id AND key = keep_key AND digest = keep_digest"))
+    return unboxed(found.dropDuplicates(["id", "key", "digest"]), docs)

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavelens.llm.staging import stored, word_count
+from wavelens.llm.staging import boxed, stored, unboxed, word_count
 
 RANGE_BITS = 10
 
@@ -94,8 +94,9 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     Documents that repeat an id, source and size share their copies evenly, rounded.
     """
     queue = fair_queue(docs, doc_id, text, source, **options)
-    copies = queue.groupBy("doc_id", "source", "size").agg(F.round(F.avg("copies")).cast("int").alias("_copies"))
-    copies = copies.where("_copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "_copies")
-    on = F.col(doc_id).eqNullSafe(F.col("_id")) & F.col(source).cast("string").eqNullSafe(F.col("_source")) & (word_count(text) == F.col("_size"))
-    kept = docs.join(copies, on).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+    copies = queue.groupBy(F.col("doc_id").alias("of_id"), F.col("source").alias("of_source"), F.col("size").alias("of_size")).agg(
+        F.round(F.avg("copies")).cast("int").alias("copies")
+    )
+    rows = docs.select(boxed(docs), F.col(doc_id).alias("id"), F.col(source).cast("string").alias("source"), word_count(text).alias("size"))
+    kept = rows.join(copies.where("copies > 0"), F.expr("id <=> of_id AND source <=> of_source AND size = of_size"))
+    return unboxed(kept.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs)

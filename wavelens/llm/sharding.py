@@ -2,9 +2,9 @@
 
 The first pass scatters documents over buckets that fit in memory. A document's shard is the one
 whose seeded hash with the document's id is highest, so id and number of shards decide it and a further shard only
-takes documents over; a second hash picks one of the shard's buckets. The second pass puts each
-bucket in a Fisher-Yates order and writes it. Buckets, not shards, bound a task's memory, and hashing ids
-spreads sources and copies evenly.
+takes documents over; a second hash, of id and text, picks one of the shard's buckets. The second pass shuffles each
+bucket and writes it. It sorts the bucket by random draws, which are hashes of the rows, so any order is as likely as in a
+Fisher-Yates shuffle, the same rows always get the same one, and Spark can spill. Rows that share an id, or have none, spread over buckets.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavelens.llm.staging import whole_text
+from wavelens.llm.staging import boxed, whole_text
 from wavelens.session import checkpoint_root
 
 BUCKET_BYTES = 8 << 20
@@ -43,14 +43,16 @@ def write_shards(
     """
     total = docs.agg(F.sum(text_bytes(text) + 16)).first()[0] or 0
     buckets = max(1, math.ceil(total / shards / bucket_bytes))
-    grown = F.when(F.expr(f"xxhash64(`{doc_id}`, {seed}, {shards})") > F.col("top.h"), F.lit(shards)).otherwise(F.col("top.s"))
-    scattered = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col(doc_id), highest_hash(doc_id, shards, seed).alias("top")).select(
-        "document", F.col("top.s").alias("shard"), grown.alias("grown_shard"), F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed + 1)), F.lit(buckets)).alias("bucket")
+    content = F.xxhash64(F.lit(seed + 1), F.col(doc_id), whole_text(text))
+    scattered = docs.select(boxed(docs), F.expr(f"xxhash64(`{doc_id}`, {seed}, {shards})").alias("next"), highest_hash(doc_id, shards, seed).alias("top"), content.alias("content"))
+    scattered = scattered.select(
+        "document", F.col("top.s").alias("shard"), F.when(F.expr("next > top.h"), F.lit(shards)).otherwise(F.col("top.s")).alias("grown_shard"),
+        F.pmod("content", F.lit(buckets)).alias("bucket"), F.xxhash64("content", F.lit(seed + 2)).alias("draw"),
     )
-    gathered = scattered.groupBy("shard", "bucket").agg(F.sort_array(F.collect_list(F.struct("document", "grown_shard"))).alias("rows"))
-    shuffled = gathered.select("shard", "bucket", F.posexplode(F.shuffle("rows", seed)).alias("place", "row"))
+    order = Window.partitionBy("shard", "bucket").orderBy("draw", "document")
+    shuffled = scattered.withColumn("place", F.row_number().over(order).cast("long") - 1)
     path = path or f"{checkpoint_root(docs.sparkSession)}/tables/shards-{uuid.uuid4().hex}"
-    out = shuffled.select("shard", "bucket", F.col("place").cast("long"), "row.grown_shard", "row.document")
+    out = shuffled.select("shard", "bucket", "place", "grown_shard", "document")
     out.write.option("compression", "zstd").partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(out.schema).parquet(path)
 

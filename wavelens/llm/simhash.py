@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavelens.llm.components import connected_components
-from wavelens.llm.staging import stored
+from wavelens.llm.staging import boxed, stored, unboxed
 
 SEED = 42
 HALF = 32
@@ -104,8 +104,8 @@ def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     A group whose ids are all null keeps one row. Survivors are looked up by id and fingerprint, so
     groups that share a missing or repeated id keep one row each.
     """
-    groups = linked(fingerprints(docs, doc_id, text, shingle)).where(F.col("first_id").eqNullSafe(F.col("component_id")))
-    keep = groups.groupBy("component", F.col("component_id").alias("_keep_id")).agg(F.min("fingerprint").alias("_keep_print")).drop("component")
-    rows = docs.withColumn("_print", fingerprint_of(text, shingle))
-    kept = rows.join(keep, F.col(doc_id).eqNullSafe(F.col("_keep_id")) & (F.col("_print") == F.col("_keep_print")))
-    return kept.dropDuplicates([doc_id, "_print"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = stored(docs.select(boxed(docs), F.col(doc_id).alias("doc_id"), fingerprint_of(text, shingle).alias("fingerprint")), "fingerprinted")
+    groups = linked(rows.select("doc_id", "fingerprint")).where(F.col("first_id").eqNullSafe(F.col("component_id")))
+    keep = groups.groupBy("component", F.col("component_id").alias("keep_id")).agg(F.min("fingerprint").alias("keep_print")).drop("component")
+    kept = rows.join(keep, F.expr("doc_id <=> keep_id AND fingerprint = keep_print"))
+    return unboxed(kept.dropDuplicates(["doc_id", "fingerprint"]), docs)

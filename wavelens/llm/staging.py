@@ -25,6 +25,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def boxed(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as one named ``document``, so that none can clash with those an operator adds."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+
+
+def unboxed(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, from rows that hold them as ``document``."""
+    return rows.select(*[F.col(f"document.`{c}`").alias(c) for c in docs.columns])
+
+
 def whole_text(text: str) -> Column:
     """The text, null as the empty string."""
     return F.coalesce(F.col(text), F.lit(""))

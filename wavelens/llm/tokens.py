@@ -18,7 +18,10 @@ from functools import lru_cache
 from tokenizers import Tokenizer, pre_tokenizers
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-MOST_WORDS = 200_000
+# Longer pieces, such as sentences written without spaces, rarely come again.
+LONGEST_WORD = 64
+# Bytes of remembered words, twice at most, and what an entry takes besides its characters and ids.
+WORD_BYTES, ENTRY_BYTES = 48 << 20, 200
 # A space inside a longer run of white space, or one that ends such a run and the text.
 IRREGULAR = re.compile(r"\s (?:\s|$)")
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -40,10 +43,10 @@ def tokenizer_path(path: str | None = None) -> str:
 
 
 class WordIds(dict):
-    """The ids of words as bytes, looked up in the tokenizer when missing. Words not met for long are forgotten."""
+    """The ids of words as bytes, looked up in the tokenizer when missing. Only short words are remembered, and those not met for long forgotten."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer, self.model, self.older = tokenizer, tokenizer.model, {}
+        self.tokenizer, self.model, self.older, self.held = tokenizer, tokenizer.model, {}, 0
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece)
@@ -53,10 +56,12 @@ class WordIds(dict):
                 ids = array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
             else:
                 ids = whole_ids(self.tokenizer, piece)
-        if len(self) >= MOST_WORDS:
-            self.older = dict(self)
-            self.clear()
-        self[piece] = ids
+        if len(piece) <= LONGEST_WORD:
+            self.held += ENTRY_BYTES + 4 * len(piece) + len(ids)
+            if self.held > WORD_BYTES:
+                self.older, self.held = dict(self), 0
+                self.clear()
+            self[piece] = ids
         return ids
 
 
