@@ -50,6 +50,7 @@ from wavelens.plans.resubmissions import clean_fact_responses
 from wavelens.plans.submissions import submission_lag_by_wave
 from wavelens.sources.inferred import load_unspecified_waves
 from wavelens.sources.questions import load_question_dictionaries
+from wavelens.streaming.alerts import submission_stall_alerts
 from wavelens.streaming.tallies import hourly_submission_windows, streaming_wave_tally
 from wavelens.plans import analyses, intervals, publishing, technologies
 from wavelens.plans.fact import build_fact_responses, fact_from_raw, replace_fact_wave, stored_fact
@@ -68,7 +69,7 @@ __all__ = [
     "fact_title_flags", "header_name_mapping", "list_stored_archives", "load_question_dictionaries",
     "load_responses_2017", "load_responses_2018", "load_responses_2019", "load_unspecified_waves", "match_wave_columns", "metadata", "page_query_parameters",
     "plan_wave_downloads", "profile_waves", "rebuild_warehouse", "refresh_wave_profile", "replace_fact_wave", "respondent_types", "run_named_analysis",
-    "salary_by_pay_period", "select_archive_members", "submission_lag_by_wave", "technology_filter_counts", "usd_salary_labels", "validate_raw_waves", "wave_load_status",
+    "salary_by_pay_period", "select_archive_members", "submission_lag_by_wave", "submission_stall_alerts", "technology_filter_counts", "usd_salary_labels", "validate_raw_waves", "wave_load_status",
 ]
 
 

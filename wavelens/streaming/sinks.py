@@ -11,18 +11,20 @@ epoch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def changelog_writer(path: str):
-    """A ``foreachBatch`` function appending each epoch's updated rows under ``path``."""
+def changelog_writer(path: str, report: Callable[[int], None] | None = None):
+    """A ``foreachBatch`` function appending each epoch's updated rows under ``path``, then calling ``report`` with its number."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/epoch={epoch_id}")
+        if report is not None:
+            report(epoch_id)
 
     return write
 
@@ -37,9 +39,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def update_changelog(counts: DataFrame, folder: str) -> None:
+def update_changelog(counts: DataFrame, folder: str, report: Callable[[int], None] | None = None) -> None:
     """Runs the streaming aggregate ``counts`` over all new input and appends its changes to the changelog in ``folder``.
 
+    ``report`` is called after each batch, and again if the batch is repeated after a stop.
+
     Fails when only the checkpoint or only the changelog is there: going on would lose rows or mix
     old counts with new ones. Remove what is left of the folder to count from the beginning.
     """
@@ -51,7 +55,7 @@ def update_changelog(counts: DataFrame, folder: str) -> None:
         raise RuntimeError(f"the changelog {changes} has no checkpoint {checkpoint}")
     query = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(changes))
+        .foreachBatch(changelog_writer(changes, report))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
