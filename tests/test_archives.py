@@ -7,7 +7,7 @@ import tempfile
 import zipfile
 
 from wavelens.session import table_path
-from wavelens.sources.archives import archive_members, load_archives, read_archive_files, select_members, stored_archives
+from wavelens.sources.archives import archive_members, load_archives, read_archive_files, read_survey_archives, select_members, stored_archives
 from wavelens.sources.tables import read_stored
 
 
@@ -72,3 +72,23 @@ def test_each_kind_comes_from_the_latest_archive_that_has_it(spark):
     rows = read_stored(spark, table_path(spark, folder, "archives/survey_2021_responses"))
     assert rows.dtypes == [("respondent", "bigint"), ("pay", "double"), ("remark", "string"), ("col_3_unnamed", "string")]
     assert sorted(map(tuple, rows.collect())) == [(1, 2.5, None, None), (2, None, long_remark, "x"), (3, None, None, None)]
+
+
+def test_reading_archives_in_place(spark):
+    # Made-up exports; the archive of 2018 is damaged, so opening it would fail.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    members = [("survey_results_schema.csv", 'Column,QuestionText\nId,"Which ""id""?"\n'), ("survey_results_public.csv", "Id,Remark\n1,NA\n1,NA\n2, \xa3\n".encode("latin-1"))]
+    for name in ("survey_a_2019.zip", "survey_b_2019.zip", "survey_c_2018.zip"):
+        _zip(os.path.join(folder, name), members)
+    files = read_archive_files(spark, folder)
+    listed = archive_members(files).persist()
+    assert listed.count() == 6
+    with open(os.path.join(folder, "survey_c_2018.zip"), "wb") as damaged:
+        damaged.write(b"no archive")
+    found = read_survey_archives(read_archive_files(spark, folder), listed, "year = 2019 AND kind = 'responses'").collect()
+    assert sorted((r.path[-17:], *map(tuple, (r.header, r.fields))) for r in found) == [
+        (name, ("Id", "Remark"), fields) for name in ("survey_a_2019.zip", "survey_b_2019.zip") for fields in (("1", "NA"), ("1", "NA"), ("2", " Ł"))
+    ]
+    questions = read_survey_archives(read_archive_files(spark, folder), listed, "year = 2019 AND kind = 'questions'")
+    assert [r.fields for r in questions.collect()] == [["Id", 'Which "id"?']] * 2
+    assert read_survey_archives(files, listed, "year = 1999").count() == 0

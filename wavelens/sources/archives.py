@@ -13,6 +13,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -117,6 +118,37 @@ def read_members(wanted: Mapping[str, Sequence[tuple[int, int, str]]]):
     return run
 
 
+def _with_headers(wanted: Mapping[str, Sequence[tuple[int, int, str]]]):
+    """A ``mapInPandas`` function: the data records of the wanted members, each with its member's header."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        header: list[str] = []
+        for part in read_members(wanted)(batches):
+            if part["record"].iloc[0] == 0:
+                header, part = part["fields"].iloc[0], part.iloc[1:]
+            yield part.assign(header=[header] * len(part))[["path", "year", "kind", "header", "fields"]]
+
+    return run
+
+
+def read_survey_archives(archive_files: DataFrame, members: DataFrame, where: str = "true") -> DataFrame:
+    """The records of the chosen members of all stored archives, without loading them: path, year, kind, header and fields.
+
+    ``archive_files`` is a ``binaryFile`` scan of the archive folder and ``members`` lists what each archive holds. ``where`` is an SQL
+    test of year and kind ('responses' or 'questions'); archives and members that it rules out aren't opened. Responses and
+    questions are read by separate tasks. Fields are text exactly as in the file; nothing is trimmed, typed or taken for missing.
+    """
+    chosen = select_members(stored_archives(archive_files.select("path")), members).where("chosen").where(where)
+    kinds: dict[str, dict[str, list[tuple[int, int, str]]]] = {}
+    for r in chosen.select("path", "year", "kind", "position").collect():
+        kinds.setdefault(r["kind"], {})[r["path"]] = [(r["position"], r["year"], r["kind"])]
+    schema = "path string, year int, kind string, header array<string>, fields array<string>"
+    parts = [
+        archive_files.where(F.col("path").isin(*wanted)).select("path", "content").mapInPandas(_with_headers(wanted), schema) for _, wanted in sorted(kinds.items())
+    ]
+    return reduce(DataFrame.unionByName, parts) if parts else archive_files.sparkSession.createDataFrame([], schema)
+
+
 def _record_batches(records: Iterator[list[str]]) -> Iterator[tuple[int, list[list[str]]]]:
     """(number of the first record, records) in batches of about BATCH_CHARACTERS."""
     first, held, size = 0, [], 0
