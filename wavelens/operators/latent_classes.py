@@ -74,7 +74,7 @@ def _sums(classes: Classes, before: Classes | None, items: int) -> Callable[[Ite
     return run
 
 
-def fit_classes(sets: DataFrame, items: int, classes: int, starts: int = 8, first_steps: int = 12, settled: float = 0.002, most_steps: int = 400, seed: int = 7) -> tuple[Classes, list[float]]:
+def fit_classes(sets: DataFrame, items: int, classes: int, starts: int = 8, first_steps: int = 12, settled: float = 0.006, most_steps: int = 400, seed: int = 7) -> tuple[Classes, list[float]]:
     """The likeliest fit found for ``sets`` (items: array of numbers below ``items``, n: rows), and its log likelihood at each step.
 
     It is settled when no probability changed by more than ``settled`` in the last step.
