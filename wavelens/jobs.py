@@ -31,7 +31,7 @@ from wavelens.plans.charts import (
     chart_titles_stacked,
     usd_salary_labels,
 )
-from wavelens.plans.matching import match_wave_columns
+from wavelens.plans.matching import match_wave_answers, match_wave_columns
 from wavelens.plans.models import analytics_title_classifier, salary_estimate_model
 from wavelens.plans.profile import approx_profile_distinct, metadata, profile_waves, refresh_wave_profile
 from wavelens.plans.quality import (
@@ -46,7 +46,7 @@ from wavelens.plans.quality import (
 )
 from wavelens.plans.registry import export_analysis_delimited, run_named_analysis
 from wavelens.plans.respondent_types import respondent_types
-from wavelens.plans.resubmissions import clean_fact_responses
+from wavelens.plans.resubmissions import clean_fact_responses, nearly_identical_respondents
 from wavelens.plans.submissions import submission_lag_by_wave
 from wavelens.sources.inferred import load_unspecified_waves
 from wavelens.sources.questions import load_question_dictionaries
@@ -67,7 +67,7 @@ __all__ = [
     "chart_salary_lines", "chart_titles_stacked", "country_spelling_variants", "discover_survey_waves",
     "duplicate_responses", "export_analysis_delimited", "fact_education_levels", "fact_experience_bands",
     "fact_title_flags", "header_name_mapping", "list_stored_archives", "load_question_dictionaries",
-    "load_responses_2017", "load_responses_2018", "load_responses_2019", "load_unspecified_waves", "match_wave_columns", "metadata", "page_query_parameters",
+    "load_responses_2017", "load_responses_2018", "load_responses_2019", "load_unspecified_waves", "match_wave_answers", "match_wave_columns", "metadata", "nearly_identical_respondents", "page_query_parameters",
     "plan_wave_downloads", "profile_waves", "rebuild_warehouse", "refresh_wave_profile", "replace_fact_wave", "respondent_types", "run_named_analysis",
     "salary_by_pay_period", "select_archive_members", "submission_lag_by_wave", "submission_stall_alerts", "technology_filter_counts", "usd_salary_labels", "validate_raw_waves", "wave_load_status",
 ]

@@ -1,4 +1,4 @@
-"""Columns of consecutive waves matched by their answers, to find questions that were renamed."""
+"""Columns and answers of consecutive waves matched with each other, to find questions that were renamed and answers that were reworded."""
 
 from __future__ import annotations
 
@@ -11,8 +11,10 @@ from pyspark.sql.types import StringType
 from wavelens.functions.sqltext import ident
 from wavelens.functions.text import null_missing_sql
 from wavelens.operators.profiling import cell_text_sql
+from wavelens.operators.wording import closest_wording, distinct_words
 from wavelens.plans.waves import DEFAULT_WAVES, WaveSpec
-from wavelens.sources.waves import raw_wave
+from wavelens.session import checkpoint_root
+from wavelens.sources.waves import loaded_wave, raw_wave
 
 
 def answer_shares(raw: DataFrame) -> DataFrame:
@@ -50,3 +52,28 @@ def match_wave_columns(spark: SparkSession, raw_dir: str, waves: tuple[WaveSpec,
         for old, new in zip(ordered, ordered[1:])
     ]
     return reduce(DataFrame.unionByName, found)
+
+
+# Questions whose answers are recoded or compared as texts, by fact column.
+WORDED = ("company_size", "employment_status", "education_level", "years_professional_experience", "titles")
+
+
+def given_answers(loaded: DataFrame, spec: WaveSpec) -> DataFrame:
+    """(question, answer, respondents): rows holding each answer as exported. Titles are split, and count once per row."""
+    texts = {q: F.col(ident(spec.sources[q])).cast("string") for q in WORDED}
+    titles = F.filter(F.transform(F.split(texts["titles"], ";"), lambda t: F.btrim(t, F.lit(" "))), lambda t: t != "")
+    lists = {q: F.array(t) for q, t in texts.items()} | {"titles": F.array_distinct(titles)}
+    cells = loaded.select(F.explode(F.array(*[F.struct(F.lit(q).alias("question"), own.alias("answers")) for q, own in lists.items()])).alias("cell"))
+    each = cells.select("cell.question", F.explode("cell.answers").alias("answer")).where("answer IS NOT NULL")
+    return each.groupBy("question", "answer").agg(F.count(F.lit(1)).alias("respondents"))
+
+
+def match_wave_answers(spark: SparkSession, raw_dir: str, waves: tuple[WaveSpec, ...] = DEFAULT_WAVES) -> DataFrame:
+    """Every answer of each wave but the first, with the most similarly worded answer to the same question in the wave before it."""
+    checkpoint_root(spark)
+    ordered = sorted(waves, key=lambda w: w.year)
+    counts = [given_answers(loaded_wave(spark, raw_dir, w), w).withColumn("wave", F.lit(i)) for i, w in enumerate(ordered)]
+    answers = reduce(DataFrame.unionByName, counts).withColumn("words", distinct_words("answer")).checkpoint()
+    found = closest_wording(answers.where("wave > 0"), answers.withColumn("wave", F.col("wave") + 1), ["wave", "question"], "answer", "respondents")
+    year = F.get(F.array(*[F.lit(w.year).cast("int") for w in ordered]), F.col("wave")).alias("year")
+    return found.select(year, *found.columns[1:])

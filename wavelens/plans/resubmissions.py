@@ -1,17 +1,20 @@
-"""Respondents who answered a wave more than once, and waves that were published more than once."""
+"""Respondents who answered a wave more than once, also under several ids, and waves that were published more than once."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelens.functions.sqltext import ident
 from wavelens.functions.text import null_missing
+from wavelens.operators.agreement import answer_hashes, closest_rows
 from wavelens.plans.fact import project_wave_sql
 from wavelens.plans.waves import DEFAULT_WAVES, WaveSpec
-from wavelens.session import table_path
+from wavelens.session import checkpoint_root, table_path
 from wavelens.sources.tables import read_source, store
-from wavelens.sources.waves import load_responses
+from wavelens.sources.waves import load_responses, loaded_wave
 from wavelens.streaming.tallies import submission_time
 
 CLEAN_TABLE = "fct_clean_responses"
@@ -74,3 +77,22 @@ def changed_respondents(old: DataFrame, new: DataFrame, key: str = "respondent")
     return sums.where((F.col("_rows") != 0) | (F.col("old_rows") != F.col("new_rows"))).select(
         key, status.alias("status"), "old_rows", "new_rows", F.when(status == "changed", changed).alias("changed_columns")
     )
+
+
+# What a respondent doesn't answer.
+NOT_ANSWERED = ("respondent", "submitted_at")
+
+
+def nearly_identical_respondents(spark: SparkSession, raw_dir: str, least: float = 0.9, waves: tuple[WaveSpec, ...] = DEFAULT_WAVES) -> DataFrame:
+    """Respondents whose answers another one of the wave repeats in at least a share ``least`` of all columns that either answered.
+
+    Each stands once, with the closest other respondent and their agreement. Fewer than ten answers are too few to tell.
+    """
+    checkpoint_root(spark)
+    parts = []
+    for w in waves:
+        loaded = loaded_wave(spark, raw_dir, w)
+        # Adding zero makes -0.0 equal 0.0.
+        answers = [F.col(ident(c)) + F.lit(0.0) if t == "double" else F.col(ident(c)) for c, t in loaded.dtypes if c not in NOT_ANSWERED]
+        parts.append(loaded.select(F.lit(w.year).cast("int").alias("year"), "respondent", answer_hashes(answers).alias("answers")))
+    return closest_rows(reduce(DataFrame.unionByName, parts), least)
