@@ -12,7 +12,7 @@ from wavelens.llm.exact_dedup import drop_exact_copies
 from wavelens.llm.mixing import mix_documents
 from wavelens.llm.quality import keep_good
 from wavelens.llm.sharding import with_slots, write_shards
-from wavelens.llm.simhash import drop_near_copies
+from wavelens.llm.simhash import close_pairs, drop_near_copies
 
 NAMES = ["_key", "_digest", "_print", "_copies", "_id", "id", "key", "digest", "document", "copies", "fingerprint", "draw", "bucket", "size", "a.b"]
 
@@ -54,3 +54,11 @@ def test_word_memory_is_limited_in_bytes(monkeypatch):
         words = encoder.words
         assert sum(4 * len(w) + len(i) for own in (words, words.older) for w, i in own.items()) < 2 * 20_000
         assert max(map(len, words), default=0) <= tokens.LONGEST_WORD
+
+
+def test_variants_of_fingerprints_are_not_broadcast(spark):
+    # Each fingerprint has 33 variants a half, so this side outgrows any estimate made from the fingerprints.
+    prints = spark.range(100).select(F.col("id").alias("fingerprint"), F.col("id").alias("node"))
+    pairs = close_pairs(prints)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.count() == sum((a ^ b).bit_count() <= 3 for a in range(100) for b in range(a))

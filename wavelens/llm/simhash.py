@@ -83,7 +83,8 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     )
     left = index.where("exact OR NOT on").select("key", "exact", F.col("node").alias("a"), F.col("fingerprint").alias("fa"))
     right = index.where("exact OR on").select("key", F.col("node").alias("b"), F.col("fingerprint").alias("fb"))
-    return left.join(right, "key").where("(NOT exact OR fa < fb) AND bit_count(fa ^ fb) <= 3").select("a", "b").distinct()
+    # Sizes are estimated without the variants, 33 a half, so that Spark would broadcast a side far too large for it.
+    return left.join(right.hint("merge"), "key").where("(NOT exact OR fa < fb) AND bit_count(fa ^ fb) <= 3").select("a", "b").distinct()
 
 
 def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
