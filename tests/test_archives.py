@@ -6,6 +6,8 @@ import os
 import tempfile
 import zipfile
 
+from pyspark.sql import functions as F
+
 from wavelens.session import table_path
 from wavelens.sources.archives import archive_members, load_archives, read_archive_files, read_survey_archives, select_members, stored_archives
 from wavelens.sources.tables import read_stored
@@ -92,3 +94,17 @@ def test_reading_archives_in_place(spark):
     questions = read_survey_archives(read_archive_files(spark, folder), listed, "year = 2019 AND kind = 'questions'")
     assert [r.fields for r in questions.collect()] == [["Id", 'Which "id"?']] * 2
     assert read_survey_archives(files, listed, "year = 1999").count() == 0
+
+
+def test_archives_in_pieces_read_as_whole_ones(spark):
+    # Made-up exports. Pieces arrive out of order and in several partitions.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, remark in (("survey_a_2019.zip", "first"), ("survey_b_2019.zip", "second")):
+        _zip(os.path.join(folder, name), [("survey_results_schema.csv", "Column,QuestionText\nId,Which\n"), ("survey_results_public.csv", f"Id,Remark\n1,{remark}\n")])
+    whole = read_archive_files(spark, folder)
+    numbered = whole.select("*", F.explode(F.expr("sequence(0, CAST((length - 1) DIV 50 AS INT))")).alias("piece"))
+    pieces = numbered.select("path", "modificationTime", "piece", F.expr("substring(content, piece * 50 + 1, 50)").alias("content")).repartition(5, F.rand(1))
+    members = archive_members(pieces)
+    assert sorted(members.collect()) == sorted(archive_members(whole).collect())
+    assert sorted(read_survey_archives(pieces, members).collect()) == sorted(read_survey_archives(whole, members).collect())
+    assert load_archives(spark, pieces, folder).select("table_name", "path", "rows").collect() == load_archives(spark, whole, folder).select("table_name", "path", "rows").collect()

@@ -4,12 +4,16 @@ An archive is ``survey_{id}_{year}.zip``. Zip files do not split, so each
 archive is read by one task, which streams its chosen members through the
 ISO-8859-2 decoder and a CSV reader. The records go to Parquet, from where the
 load jobs type and store them in parallel.
+
+Archives come as a ``binaryFile`` scan returns them: path, modificationTime and content. Large ones may
+come in pieces instead, one row each, numbered from 0 in a further column ``piece``.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import tempfile
 import uuid
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
@@ -93,27 +97,56 @@ def latest_members(chosen: DataFrame, archives: DataFrame) -> DataFrame:
     return dated.withColumn("_r", F.row_number().over(newest)).where("_r = 1").select("path", "year", "kind", "member_name", "position")
 
 
+def _files(archive_files: DataFrame) -> DataFrame:
+    """(path, modificationTime) of each archive, once."""
+    whole = "piece" not in archive_files.columns
+    return (archive_files if whole else archive_files.where("piece = 0")).select("path", "modificationTime")
+
+
+def _contents(archive_files: DataFrame) -> DataFrame:
+    """(path, piece, content), with all pieces of an archive in one task and in order."""
+    if "piece" not in archive_files.columns:
+        return archive_files.select("path", F.lit(0).alias("piece"), "content")
+    together = archive_files.select("path", "modificationTime", "piece", "content").repartition("path")
+    return together.sortWithinPartitions("path", "modificationTime", "piece").select("path", "piece", "content")
+
+
+def _opened(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, zipfile.ZipFile]]:
+    """Each archive of a task with its path. A temporary file holds its bytes, so memory holds no more than a batch of pieces."""
+    path, file = None, None
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            if row.piece == 0:
+                if file is not None:
+                    yield from _archive(path, file)
+                path, file = row.path, tempfile.TemporaryFile()
+            file.write(row.content)
+    if file is not None:
+        yield from _archive(path, file)
+
+
+def _archive(path: str, file: io.BufferedRandom) -> Iterator[tuple[str, zipfile.ZipFile]]:
+    with file, zipfile.ZipFile(file) as archive:
+        yield path, archive
+
+
 RECORD_SCHEMA = "path string, year int, kind string, record bigint, fields array<string>"
 
 
 def read_members(wanted: Mapping[str, Sequence[tuple[int, int, str]]]):
     """A ``mapInPandas`` function: the CSV records of the wanted (position, year, kind) members of each archive.
 
-    Record 0 is the header; blank lines are skipped. Besides the archive's bytes, a task holds one batch of records.
+    Record 0 is the header; blank lines are skipped. A task holds one batch of records.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         csv.field_size_limit(2**31 - 1)
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    for position, year, kind in wanted[path]:
-                        with archive.open(archive.infolist()[position]) as member:
-                            text = io.TextIOWrapper(member, encoding=ARCHIVE_ENCODING, newline="")
-                            for first, records in _record_batches(filter(None, csv.reader(text))):
-                                yield pd.DataFrame(
-                                    {"path": path, "year": year, "kind": kind, "record": range(first, first + len(records)), "fields": records}
-                                )
+        for path, archive in _opened(batches):
+            for position, year, kind in wanted[path]:
+                with archive.open(archive.infolist()[position]) as member:
+                    text = io.TextIOWrapper(member, encoding=ARCHIVE_ENCODING, newline="")
+                    for first, records in _record_batches(filter(None, csv.reader(text))):
+                        yield pd.DataFrame({"path": path, "year": year, "kind": kind, "record": range(first, first + len(records)), "fields": records})
 
     return run
 
@@ -134,17 +167,17 @@ def _with_headers(wanted: Mapping[str, Sequence[tuple[int, int, str]]]):
 def read_survey_archives(archive_files: DataFrame, members: DataFrame, where: str = "true") -> DataFrame:
     """The records of the chosen members of all stored archives, without loading them: path, year, kind, header and fields.
 
-    ``archive_files`` is a ``binaryFile`` scan of the archive folder and ``members`` lists what each archive holds. ``where`` is an SQL
+    ``archive_files`` is a ``binaryFile`` scan of the archive folder, or the same in pieces, and ``members`` lists what each archive holds. ``where`` is an SQL
     test of year and kind ('responses' or 'questions'); archives and members that it rules out aren't opened. Responses and
     questions are read by separate tasks. Fields are text exactly as in the file; nothing is trimmed, typed or taken for missing.
     """
-    chosen = select_members(stored_archives(archive_files.select("path")), members).where("chosen").where(where)
+    chosen = select_members(stored_archives(_files(archive_files)), members).where("chosen").where(where)
     kinds: dict[str, dict[str, list[tuple[int, int, str]]]] = {}
     for r in chosen.select("path", "year", "kind", "position").collect():
         kinds.setdefault(r["kind"], {})[r["path"]] = [(r["position"], r["year"], r["kind"])]
     schema = "path string, year int, kind string, header array<string>, fields array<string>"
     parts = [
-        archive_files.where(F.col("path").isin(*wanted)).select("path", "content").mapInPandas(_with_headers(wanted), schema) for _, wanted in sorted(kinds.items())
+        _contents(archive_files.where(F.col("path").isin(*wanted))).mapInPandas(_with_headers(wanted), schema) for _, wanted in sorted(kinds.items())
     ]
     return reduce(DataFrame.unionByName, parts) if parts else archive_files.sparkSession.createDataFrame([], schema)
 
@@ -172,12 +205,8 @@ MEMBER_SCHEMA = "path string, position int, member_name string, compressed_lengt
 
 
 def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for row in batch.itertuples(index=False):
-            with zipfile.ZipFile(io.BytesIO(row.content)) as zf:
-                for i, info in enumerate(zf.infolist()):
-                    out.append((row.path, i, info.filename, info.compress_size, info.file_size))
+    for path, archive in _opened(batches):
+        out = [(path, i, info.filename, info.compress_size, info.file_size) for i, info in enumerate(archive.infolist())]
         yield pd.DataFrame(out, columns=["path", "position", "member_name", "compressed_length", "uncompressed_length"]).astype(
             {"position": "int32"}
         )
@@ -185,7 +214,7 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def archive_members(archive_files: DataFrame) -> DataFrame:
     """The member directory of each archive (path, position, member_name, sizes), one task per archive."""
-    return archive_files.select("path", "content").mapInPandas(_list_members, MEMBER_SCHEMA)
+    return _contents(archive_files).mapInPandas(_list_members, MEMBER_SCHEMA)
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +232,7 @@ def load_archives(
     """Loads the stored archives into one ``survey_{year}_responses`` and one ``survey_{year}_questions`` table per year.
 
     ``archive_files`` is a ``binaryFile`` scan (path, modificationTime,
-    content) of the archive folder; ``members`` lists each archive's members
+    content) of the archive folder, or the same in pieces; ``members`` lists each archive's members
     and is read from the archives when not given. When several archives of a year
     have a member of one kind, that of the most recently modified archive is loaded.
     Years without a specification in ``waves`` get inferred types. Fields beyond the header are ignored and
@@ -212,14 +241,14 @@ def load_archives(
     """
     if members is None:
         members = archive_members(archive_files)
-    files = archive_files.select("path", "modificationTime")
+    files = _files(archive_files)
     chosen = select_members(stored_archives(files), members)
     # At most two members a year, so the list of them is small and the archives need no join.
     wanted: dict[str, list[tuple[int, int, str]]] = {}
     for r in latest_members(chosen, files).collect():
         wanted.setdefault(r["path"], []).append((r["position"], r["year"], r["kind"]))
     folder = f"{checkpoint_root(spark)}/archive-records/{uuid.uuid4().hex}"
-    records = archive_files.where(F.col("path").isin(*wanted)).select("path", "content").mapInPandas(read_members(wanted), RECORD_SCHEMA)
+    records = _contents(archive_files.where(F.col("path").isin(*wanted))).mapInPandas(read_members(wanted), RECORD_SCHEMA)
     records.write.partitionBy("kind", "year").parquet(folder)
     records = spark.read.schema(RECORD_SCHEMA).parquet(folder)
 
