@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from wavelens.operators.agreement import closest_rows
+from wavelens.operators.agreement import closest_rows, likely_pairs
 from wavelens.operators.wording import closest_wording, distinct_words
 from wavelens.plans.matching import WORDED, match_wave_answers
 from wavelens.plans.resubmissions import NOT_ANSWERED, nearly_identical_respondents
@@ -81,6 +81,13 @@ def test_respondents_with_random_changes(spark, least):
     assert closest_rows(table.limit(0), least).count() == 0
 
 
+def test_rows_that_share_one_group_are_not_compared(spark):
+    # Made-up groups: 0 is common to all rows, and only rows 1 and 2 share more.
+    rows = [(2019, str(i), 2, g) for i in range(1, 60) for g in (0, *(100 * (1 if i == 2 else i) + k for k in range(3)), 10_000 + i)]
+    pairs = likely_pairs(spark.createDataFrame(rows, "year int, name string, differing int, group long"))
+    assert [tuple(r) for r in pairs.collect()] == [(2019, "1", "2")]
+
+
 def test_respondents_of_all_waves(spark, odd):
     want = set()
     for w in DEFAULT_WAVES:

@@ -1,7 +1,8 @@
 """Rows that give almost the same answers, found by equality joins on groups of columns.
 
 The columns are cut into short groups. Two rows that agree in nearly all columns differ in fewer groups than they have
-answers in, so they share at least one of each other's rarest groups of answers, and only rows that do are compared.
+answers in, so they share at least two of each other's rarest groups of answers, and only rows that do are compared.
+One shared group would bring together most rows of a large wave, since many respondents agree in a few columns.
 """
 
 from __future__ import annotations
@@ -28,15 +29,15 @@ def closest_rows(rows: DataFrame, least: float = 0.9, fewest: int = 10) -> DataF
     answered = F.size(F.filter("answers", lambda a: a.isNotNull()))
     # Hashed once: filters on hashes of many columns would also take the optimiser very long.
     hashed = rows.select("year", "respondent", "answers").checkpoint()
-    held = hashed.where(F.col("respondent").isNotNull() & (answered >= fewest)).distinct()
+    name = F.unhex(F.md5(F.array_join(F.col("answers").cast("array<string>"), ",", "-")))
+    held = hashed.where(F.col("respondent").isNotNull() & (answered >= fewest)).withColumn("name", name)
 
     # Equal answers are one set. Its two smallest ids are all that others need to know of it.
-    order = Window.partitionBy("year", "answers").orderBy("respondent")
-    two = held.withColumn("place", F.row_number().over(order)).where("place <= 2")
-    sets = two.groupBy("year", "answers").agg(F.min("respondent").alias("first"), F.max(F.when(F.col("place") == 2, F.col("respondent"))).alias("second"))
-    name = F.md5(F.array_join(F.col("answers").cast("array<string>"), ",", "-"))
-    sets = sets.withColumn("name", name).checkpoint()
-    copies = held.join(sets.where("second IS NOT NULL"), ["year", "answers"]).select(
+    order = Window.partitionBy("year", "name").orderBy("respondent")
+    two = held.withColumn("place", F.dense_rank().over(order)).where("place <= 2")
+    second = F.max(F.when(F.col("place") == 2, F.col("respondent"))).alias("second")
+    sets = two.groupBy("year", "name").agg(F.first("answers").alias("answers"), F.min("respondent").alias("first"), second).checkpoint()
+    copies = held.select("year", "respondent", "name").join(sets.where("second IS NOT NULL").select("year", "name", "first", "second"), ["year", "name"]).select(
         "year", "respondent", F.when(F.col("respondent") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("closest"), F.lit(1.0).alias("agreement")
     )
 
@@ -49,12 +50,7 @@ def closest_rows(rows: DataFrame, least: float = 0.9, fewest: int = 10) -> DataF
 
     places = F.filter(F.sequence(F.lit(0), F.floor((F.size("answers") - 1) / width).cast("int")), lambda i: F.exists(part(i), lambda a: a.isNotNull()))
     groups = sets.select("year", "name", differing.alias("differing"), F.explode(F.transform(places, lambda i: F.xxhash64(i, part(i)))).alias("group"))
-    common = groups.groupBy("year", "group").agg(F.count(F.lit(1)).alias("n"))
-    rarest = groups.join(common, ["year", "group"]).groupBy("year", "name").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct("n", "group"))), F.lit(1), F.first("differing") + 1).alias("rarest")
-    )
-    probes = rarest.select("year", "name", F.explode("rarest").alias("probe")).where("probe.n > 1").select("year", "name", "probe.group")
-    pairs = probes.join(probes.withColumnRenamed("name", "other"), ["year", "group"]).where("name < other").select("year", "name", "other").distinct()
+    pairs = likely_pairs(groups)
 
     others = sets.select("year", *[F.col(c).alias(f"other_{c}") for c in ("answers", "first", "second")], F.col("name").alias("other"))
     both = F.zip_with("answers", "other_answers", lambda a, b: F.when(a == b, 2).when(F.coalesce(a, b).isNotNull(), 1))
@@ -71,3 +67,20 @@ def closest_rows(rows: DataFrame, least: float = 0.9, fewest: int = 10) -> DataF
     best = F.min(F.struct((-F.col("agreement")).alias("unlike"), "closest")).alias("best")
     found = copies.unionByName(links.where("closest IS NOT NULL")).groupBy("year", "respondent").agg(best)
     return found.select("year", "respondent", "best.closest", (-F.col("best.unlike")).alias("agreement"))
+
+
+def likely_pairs(groups: DataFrame) -> DataFrame:
+    """(year, name, other): the rows to compare, which share two of each other's rarest groups. ``groups`` has year, name, differing and group."""
+    common = groups.groupBy("year", "group").agg(F.count(F.lit(1)).alias("n"))
+    # In the order of rarity, the first two groups that two rows share come at most ``differing`` places late in either row.
+    rarest = groups.join(common, ["year", "group"]).groupBy("year", "name").agg(
+        F.slice(F.array_sort(F.collect_list(F.struct("n", "group"))), F.lit(1), F.first("differing") + 2).alias("rarest"),
+        (F.count(F.lit(1)) - F.first("differing")).alias("shared"), F.first("differing").alias("differing"),
+    )
+    shared = F.filter("rarest", lambda g: g["n"] > 1)
+    twos = F.flatten(F.transform("found", lambda a, i: F.transform(F.slice("found", i + 2, F.size("found")), lambda b: F.xxhash64(a["group"], b["group"]))))
+    # Rows with few groups may share only one.
+    ones = F.transform(F.filter(F.slice("rarest", F.lit(1), F.col("differing") + 1), lambda g: g["n"] > 1), lambda g: g["group"])
+    keys = F.when(F.col("shared") < 2, F.concat(twos, ones)).otherwise(twos)
+    probes = rarest.withColumn("found", shared).select("year", "name", F.explode(keys).alias("group"))
+    return probes.join(probes.withColumnRenamed("name", "other"), ["year", "group"]).where("name < other").select("year", "name", "other").distinct()
