@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from wavelens.llm import tokens
 from wavelens.llm.exact_dedup import drop_exact_copies
 from wavelens.llm.mixing import mix_documents
+from wavelens.llm.packing import pack_documents
 from wavelens.llm.quality import keep_good
 from wavelens.llm.sharding import with_slots, write_shards
-from wavelens.llm.simhash import close_pairs, drop_near_copies
+from wavelens.llm.simhash import close_pairs, drop_near_copies, near_groups
 
 NAMES = ["_key", "_digest", "_print", "_copies", "_id", "id", "key", "digest", "document", "copies", "fingerprint", "draw", "bucket", "size", "a.b"]
 
@@ -62,3 +64,14 @@ def test_variants_of_fingerprints_are_not_broadcast(spark):
     pairs = close_pairs(prints)
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
     assert pairs.count() == sum((a ^ b).bit_count() <= 3 for a in range(100) for b in range(a))
+
+
+@pytest.mark.parametrize("stage", [drop_exact_copies, drop_near_copies, near_groups, mix_documents, pack_documents])
+def test_documents_are_looked_up_without_broadcasting_a_row_for_each(spark, stage):
+    docs = spark.range(20).select(F.col("id").alias("doc_id"), F.concat(F.lit("text number "), F.col("id").cast("string")).alias("text"), F.lit("web").alias("source"))
+    found = stage(docs)
+    joins = re.findall(r"\w+Join\b", found._jdf.queryExecution().executedPlan().toString())
+    # Near copies look up their component as well.
+    first = 2 if stage in (drop_near_copies, near_groups) else 1
+    assert joins[:first] == ["SortMergeJoin"] * first
+    assert found.count() > 0

@@ -64,7 +64,8 @@ def build_index(
     same = rows.groupBy("key", "body").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     entries = stored(same.select("key", F.sha2("body", 256).alias("digest"), "keep_id", "group_size"), "text-entries")
     slots, bits = directory(entries, bucket_entries)
-    placed = entries.withColumn("slot", F.shiftrightunsigned("key", 64 - bits)).join(slots, "slot")
+    # The directory has a few slots per bucket; without the hint Spark may broadcast the entries instead.
+    placed = entries.withColumn("slot", F.shiftrightunsigned("key", 64 - bits)).join(F.broadcast(slots), "slot")
     chained = placed.withColumn("chain", F.row_number().over(Window.partitionBy("key").orderBy("digest")))
     owned = chained.repartitionByRange("bucket").sortWithinPartitions("bucket", "key", "chain")
     return stored(owned.select("key", "chain", "digest", "keep_id", "group_size", "bucket", "depth"), "text-index")
@@ -98,5 +99,6 @@ def drop_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     body = normalised(text)
     rows = docs.select(boxed(docs), F.col(doc_id).alias("id"), text_key(body, bits).alias("key"), F.sha2(body, 256).alias("digest"))
     keep = index.select("keep_id", F.col("key").alias("keep_key"), F.col("digest").alias("keep_digest"))
-    found = rows.join(keep, F.expr("id <=> keep_id AND key = keep_key AND digest = keep_digest"))
+    # The index has a row per distinct text: too many to broadcast, though its compressed files may look small enough.
+    found = rows.join(keep.hint("merge"), F.expr("id <=> keep_id AND key = keep_key AND digest = keep_digest"))
     return unboxed(found.dropDuplicates(["id", "key", "digest"]), docs)

@@ -98,5 +98,6 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
         F.round(F.avg("copies")).cast("int").alias("copies")
     )
     rows = docs.select(boxed(docs), F.col(doc_id).alias("id"), F.col(source).cast("string").alias("source"), word_count(text).alias("size"))
-    kept = rows.join(copies.where("copies > 0"), F.expr("id <=> of_id AND source <=> of_source AND size = of_size"))
+    # Both sides have a row per document, so neither is broadcast.
+    kept = rows.join(copies.where("copies > 0").hint("merge"), F.expr("id <=> of_id AND source <=> of_source AND size = of_size"))
     return unboxed(kept.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs)

@@ -146,4 +146,5 @@ def pack_documents(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
         return pack_pieces(token_pieces(docs, length, doc_id, text, tokenizer, with_ids=False), length)
     pieces = stored(token_pieces(docs, length, doc_id, text, tokenizer).withColumn("row", F.monotonically_increasing_id()), "token-pieces")
     places = pack_pieces(pieces.select("row", "length"), length).select("row", "sequence_id", "offset")
-    return pieces.join(places, "row").drop("row")
+    # Both sides have a row per piece, so neither is broadcast.
+    return pieces.join(places.hint("merge"), "row").drop("row")

@@ -67,7 +67,8 @@ def linked(prints: DataFrame) -> DataFrame:
     # Fingerprints are the nodes, so that missing or repeated ids can't merge groups.
     groups = connected_components(close_pairs(nodes.select("fingerprint", F.col("fingerprint").alias("node"))))
     named = nodes.join(groups, nodes.fingerprint == groups.node, "left").select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    return named.join(named.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
+    # Most components are single fingerprints, so this side grows with the documents, as do the labels and survivors below.
+    return named.join(named.groupBy("component").agg(F.min("first_id").alias("component_id")).hint("merge"), "component")
 
 
 def close_pairs(prints: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
     """
     prints = fingerprints(docs, doc_id, text, shingle)
     labels = linked(prints).select("fingerprint", "component_id")
-    return prints.join(labels, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(labels.hint("merge"), "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
@@ -108,5 +109,5 @@ def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     rows = stored(docs.select(boxed(docs), F.col(doc_id).alias("doc_id"), fingerprint_of(text, shingle).alias("fingerprint")), "fingerprinted")
     groups = linked(rows.select("doc_id", "fingerprint")).where(F.col("first_id").eqNullSafe(F.col("component_id")))
     keep = groups.groupBy("component", F.col("component_id").alias("keep_id")).agg(F.min("fingerprint").alias("keep_print")).drop("component")
-    kept = rows.join(keep, F.expr("doc_id <=> keep_id AND fingerprint = keep_print"))
+    kept = rows.join(keep.hint("merge"), F.expr("doc_id <=> keep_id AND fingerprint = keep_print"))
     return unboxed(kept.dropDuplicates(["doc_id", "fingerprint"]), docs)
