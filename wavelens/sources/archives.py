@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wavelens.plans.waves import DEFAULT_WAVES, WaveSpec
-from wavelens.session import checkpoint_root, table_path
+from wavelens.session import SMALL_ROW_GROUPS, checkpoint_root, table_path
 from wavelens.sources.inferred import load_inferred
 from wavelens.sources.questions import dictionaries
 from wavelens.sources.tables import store
@@ -42,8 +42,8 @@ ALLOWED_MEMBERS = (
 )
 
 ARCHIVE_ENCODING = "iso8859_2"
-# Characters of text handed to Spark at a time while a member is read.
-BATCH_CHARACTERS = 8 * 1024 * 1024
+# Characters of text handed to Spark at a time while a member is read. As Python strings, short answers take several times as many bytes.
+BATCH_CHARACTERS = 2 * 1024 * 1024
 
 
 def file_name(path: F.Column | str) -> F.Column:
@@ -249,7 +249,7 @@ def load_archives(
         wanted.setdefault(r["path"], []).append((r["position"], r["year"], r["kind"]))
     folder = f"{checkpoint_root(spark)}/archive-records/{uuid.uuid4().hex}"
     records = _contents(archive_files.where(F.col("path").isin(*wanted))).mapInPandas(read_members(wanted), RECORD_SCHEMA)
-    records.write.partitionBy("kind", "year").parquet(folder)
+    records.write.options(**SMALL_ROW_GROUPS).partitionBy("kind", "year").parquet(folder)
     records = spark.read.schema(RECORD_SCHEMA).parquet(folder)
 
     specs = {w.year: w for w in waves}
