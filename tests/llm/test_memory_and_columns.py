@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from wavelens.llm.packing import pack_documents
 from wavelens.llm.quality import keep_good
 from wavelens.llm.sharding import with_slots, write_shards
 from wavelens.llm.simhash import close_pairs, drop_near_copies, near_groups
+from wavelens.llm.staging import stored
 
 NAMES = ["_key", "_digest", "_print", "_copies", "_id", "id", "key", "digest", "document", "copies", "fingerprint", "draw", "bucket", "size", "a.b"]
 
@@ -75,3 +77,10 @@ def test_documents_are_looked_up_without_broadcasting_a_row_for_each(spark, stag
     first = 2 if stage in (drop_near_copies, near_groups) else 1
     assert joins[:first] == ["SortMergeJoin"] * first
     assert found.count() > 0
+
+
+def test_intermediate_tables_have_small_row_groups(spark):
+    random_bytes = F.unhex(F.concat(*[F.sha2(F.concat_ws(" ", "id", F.lit(i)), 512) for i in range(64)]))
+    table = stored(spark.range(10_000, numPartitions=1).select(random_bytes.alias("content")), "large-rows")
+    found = pq.ParquetFile(table.inputFiles()[0].removeprefix("file://")).metadata
+    assert max(found.row_group(i).total_byte_size for i in range(found.num_row_groups)) < 24 << 20

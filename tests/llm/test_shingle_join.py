@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from wavelens.llm import shingle_join
@@ -67,3 +69,21 @@ def test_packed_numbers_come_back():
     for numbers in ([], [5], [0, 0, 1, 2**56 - 1], list(range(300))):
         packed = shingle_join.pack(np.array(numbers, np.uint64))
         assert shingle_join.unpack(*packed).tolist() == numbers
+
+
+def test_shingles_of_one_task_take_little_memory():
+    # Chunks of different shingles, as many as one owner is sent of text with six bytes a word.
+    draw = np.random.default_rng(3)
+    chunks = [np.unique(draw.integers(0, 1 << 55, 20_000, dtype=np.uint64)) for _ in range(shingle_join.OWNER_BYTES // 6 // 20_000)]
+    rows = pd.concat([shingle_join._chunk_rows([i], [own], i, 1, 64).iloc[1:] for i, own in enumerate(chunks)], ignore_index=True)
+    tracemalloc.start()
+    shingle_join._count_holders(rows)
+    counted = tracemalloc.get_traced_memory()[1]
+    sets = [np.unique(draw.integers(0, 1 << 56, 2_000, dtype=np.uint64)) for _ in range(500)]
+    tracemalloc.reset_peak()
+    before = tracemalloc.get_traced_memory()[0]
+    shingle_join._chunk_rows(list(range(500)), sets, 0, 6, 64)
+    sent = tracemalloc.get_traced_memory()[1] - before
+    tracemalloc.stop()
+    assert counted < 80 << 20
+    assert sent < 50 * 1_000_000, "a shingle takes 50 bytes at most"

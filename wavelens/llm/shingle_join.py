@@ -32,7 +32,8 @@ from wavelens.llm.staging import stored, whole_text
 CHUNK_SHINGLES, CHUNK_DOCUMENTS = 2_000_000, 30_000
 # Shingles of more documents than this in one chunk are sent once for all of them.
 COMMON = 64
-OWNER_BYTES = 32 << 20
+# Text whose shingles one owner counts; each task holds them several times over, in Spark and in Python.
+OWNER_BYTES = 8 << 20
 TRIE_SETS = 500
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A shingle is a 56-bit hash; above it stands in how many documents it occurs, up to 255, so numbers sort in global order.
@@ -68,24 +69,32 @@ def unpack(packed: bytes, width: int) -> np.ndarray:
 
 
 def _chunk_rows(ids: list, sets: list[np.ndarray], chunk: int, owner_bits: int, most: int) -> pd.DataFrame:
+    """A chunk's row about itself, then one for each owner of its shingles. Empties ``sets``, since a chunk fills much of a task's memory."""
     sizes = np.fromiter(map(len, sets), np.int32, len(sets))
+    digests = b"".join(xxhash.xxh128_digest(s.tobytes()) for s in sets)
     hashes, places = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int16), sizes)
-    order = np.argsort(hashes, kind="stable")
+    sets.clear()
+    order = np.argsort(hashes, kind="stable").astype(np.int32)
     hashes, places = hashes[order], places[order]
-    starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else np.empty(0, np.int64)
-    held = np.diff(np.r_[starts, len(hashes)])
+    del order
+    starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]).astype(np.int32) if len(hashes) else np.empty(0, np.int32)
+    held = np.diff(starts, append=np.int32(len(hashes)))
     common = np.repeat(held > most, held)
     # A common shingle is sent once, with the number of its documents below zero in place of a document.
     sent = ~common
     sent[starts[held > most]] = True
-    values = np.where(common, -np.repeat(np.minimum(held, 255), held), places).astype(np.int16)
-    rows = [(-1 - chunk, chunk, hashes[common].tobytes(), 8, places[common].tobytes(), ids, sizes.tobytes(), b"".join(xxhash.xxh128_digest(s.tobytes()) for s in sets))]
+    values = np.where(common, np.repeat(-np.minimum(held, 255).astype(np.int16), held), places)
+    del starts, held
+    rows = [(-1 - chunk, chunk, hashes[common].tobytes(), 8, places[common].tobytes(), ids, sizes.tobytes(), digests)]
     hashes, values = hashes[sent], values[sent]
-    owners = (hashes >> np.uint64(HASH_BITS - owner_bits)).astype(np.int64)
-    cuts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1], True]) if len(hashes) else [0]
-    for a, b in zip(cuts[:-1], cuts[1:]):
+    shift = np.uint64(HASH_BITS - owner_bits)
+    a = 0
+    while a < len(hashes):
+        owner = int(hashes[a] >> shift)
+        b = int(hashes.searchsorted(np.uint64((owner + 1) << int(shift))))
         packed, width = pack(hashes[a:b])
-        rows.append((int(owners[a]), chunk, packed, width, values[a:b].tobytes(), None, None, None))
+        rows.append((owner, chunk, packed, width, values[a:b].tobytes(), None, None, None))
+        a = b
     return pd.DataFrame(rows, columns=["owner", "chunk", "hashes", "width", "places", "ids", "sizes", "digests"])
 
 
@@ -112,14 +121,16 @@ def _count_holders(rows: pd.DataFrame) -> pd.DataFrame:
         return rows
     hashes = [unpack(*r) for r in zip(rows["hashes"], rows["width"])]
     places = [np.frombuffer(p, np.int16) for p in rows["places"]]
-    _, group = np.unique(np.concatenate(hashes), return_inverse=True)
-    every = np.concatenate(places)
-    holders = np.bincount(group, np.where(every < 0, -every, 1))[group]
-    cuts = np.cumsum([len(h) for h in hashes])[:-1]
+    found, holders = np.unique(np.concatenate(hashes), return_counts=True)
+    for own, place in zip(hashes, places):
+        # A chunk sends a common shingle once, so none of these is repeated here.
+        holders[found.searchsorted(own[place < 0])] -= place[place < 0] + np.int64(1)
+    found, holders = found[holders > 1], np.minimum(holders[holders > 1], 255).astype(np.uint64)
     keys, kept = [], []
-    for own, place, n in zip(hashes, places, np.split(np.minimum(holders, 255).astype(np.uint64), cuts)):
-        shared = n > 1
-        keys.append((own[shared] | n[shared] << RARITY).tobytes())
+    for own, place in zip(hashes, places):
+        at = found.searchsorted(own)
+        shared = np.append(found, ~np.uint64(0))[at] == own
+        keys.append((own[shared] | holders[at[shared]] << RARITY).tobytes())
         kept.append(place[shared].tobytes())
     return rows.assign(hashes=keys, places=kept)
 

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavelens.session import checkpoint_root
+from wavelens.session import SMALL_ROW_GROUPS, checkpoint_root
 
 # The six ASCII white-space characters that separate words.
 SPACE = r"[\x20\x09-\x0D]"
@@ -21,7 +21,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     The folder stays until the checkpoint directory is cleaned, because lazy results read from it.
     """
     path = f"{checkpoint_root(df.sparkSession)}/tables/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression="zstd", **SMALL_ROW_GROUPS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
